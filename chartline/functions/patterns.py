@@ -49,6 +49,28 @@ PATTERN_TEMPLATES: dict[int, str] = {
     17: r"(?<![0-9])(?<![0-9]:){h}:{mi}{W}*{ap}",
 }
 
+# Lower-case literals a match must contain; "{y}" stands for each recognised year. A
+# pattern is only scanned in texts holding all of its literals (any year satisfies {y}).
+REQUIRED_LITERALS: dict[int, tuple[str, ...]] = {
+    1: ("date", "time"),
+    2: ("{y}/",),
+    3: ("/{y}",),
+    4: ("time of admission",),
+    5: ("date of admission",),
+    6: ("date of discharge",),
+    7: ("collection:",),
+    8: ("order date",),
+    9: ("validation:",),
+    10: ("date of visit",),
+    11: ("receiving",),
+    12: ("date",),
+    13: ("{y}/",),
+    14: ("/{y}",),
+    15: ("-{y}",),
+    16: ("time",),
+    17: (":",),
+}
+
 DEFAULT_YEARS: tuple[int, ...] = (2024,)
 
 PRECISION_RANK = {"datetime": 0, "date": 1, "time": 2}
@@ -65,6 +87,8 @@ class MentionPattern:
     day_first: bool  # year-last date (D/M/Y), parsed day first
     has_date: bool
     has_time: bool
+    layout: dict  # part name -> 1-based index among the match's digit runs (negative: from the end)
+    literals: tuple  # alternatives per required literal, lower case
 
     @property
     def precision(self) -> str:
@@ -105,6 +129,12 @@ def build_patterns(years: tuple[int, ...] = DEFAULT_YEARS) -> list[MentionPatter
     for pid, template in PATTERN_TEMPLATES.items():
         body, groups = _expand(template, tuple(years))
         day_first = "{Y}" in template and template.index("{D}") < template.index("{Y}")
+        order = [n for n in _PLACEHOLDER.findall(template) if n not in ("W", "ap")]
+        if "[^:]" in template:
+            # Free label text may hold digits: count this pattern's parts from the end.
+            layout = {n: i - len(order) for i, n in enumerate(order)}
+        else:
+            layout = {n: i + 1 for i, n in enumerate(order)}
         result.append(
             MentionPattern(
                 pattern_id=pid,
@@ -114,31 +144,48 @@ def build_patterns(years: tuple[int, ...] = DEFAULT_YEARS) -> list[MentionPatter
                 day_first=day_first,
                 has_date="Y" in groups,
                 has_time="h" in groups,
+                layout=layout,
+                literals=tuple(
+                    tuple(lit.replace("{y}", str(y)) for y in years) if "{y}" in lit else (lit,)
+                    for lit in REQUIRED_LITERALS[pid]
+                ),
             )
         )
     return result
 
 
-def _part(raw: Column, p: MentionPattern, name: str) -> Column:
-    """Integer value of a captured part, null when the group did not take part."""
-    if name not in p.groups:
-        return F.lit(None).cast("int")
-    return F.regexp_extract(raw, p.parse, p.groups[name]).try_cast("int")
+DIGIT_RUNS = "[0-9]+"
+
+
+def may_match(lower_text: Column, p: MentionPattern) -> Column:
+    """Cheap necessary condition for a match: the lower-cased text holds the pattern's literals."""
+    cond = F.lit(True)
+    for alternatives in p.literals:
+        any_of = F.lit(False)
+        for lit in alternatives:
+            any_of = any_of | F.contains(lower_text, F.lit(lit))
+        cond = cond & any_of
+    return cond
 
 
 def parse_mention(raw: Column, p: MentionPattern) -> Column:
     """Timestamp for one match of pattern ``p``, or null when it names no valid date or time.
 
-    Year-first dates are year/month/day. Year-last dates are day first, falling back to
-    month first only when day first is impossible. Hours run 0-23, or 1-12 with AM/PM
-    (12 AM is midnight); minutes and seconds 0-59; a fraction of a second is dropped.
-    Time-only values are dated 1900-01-01.
+    The parts are read from the match's digit runs, whose order each pattern fixes (one
+    regex call per match); AM/PM, when the pattern allows it, is the match's last two
+    characters. Year-first dates are year/month/day. Year-last dates are day first,
+    falling back to month first only when day first is impossible. Hours run 0-23, or
+    1-12 with AM/PM (12 AM is midnight); minutes and seconds 0-59; a fraction of a second
+    is dropped. Time-only values are dated 1900-01-01.
     """
+    runs = F.regexp_extract_all(raw, F.lit(DIGIT_RUNS), 0)
+
+    def part(name: str) -> Column:
+        return F.try_element_at(runs, F.lit(p.layout[name])).try_cast("int")
+
     zero = F.lit(0)
     if p.has_date:
-        y = _part(raw, p, "Y")
-        a = _part(raw, p, "D")
-        b = _part(raw, p, "M")
+        y, a, b = part("Y"), part("D"), part("M")
         if p.day_first:
             day_first_ok = F.try_make_timestamp_ntz(y, b, a, zero, zero, zero).isNotNull()
             month = F.when(day_first_ok, b).otherwise(a)
@@ -147,18 +194,17 @@ def parse_mention(raw: Column, p: MentionPattern) -> Column:
             month, day = b, a
     else:
         y, month, day = F.lit(1900), F.lit(1), F.lit(1)
-    if p.has_time:
-        h = _part(raw, p, "h")
-        mi = _part(raw, p, "mi")
-        s = F.coalesce(_part(raw, p, "s"), zero) if "s" in p.groups else zero
-        if "ap" in p.groups:
-            ap = F.upper(F.regexp_extract(raw, p.parse, p.groups["ap"]))
-            hour = (
-                F.when(ap == "", F.when(h.between(0, 23), h))
-                .when(h.between(1, 12), (h % 12) + F.when(ap == "PM", 12).otherwise(0))
-            )
-        else:
-            hour = F.when(h.between(0, 23), h)
-        ok = hour.isNotNull() & mi.between(0, 59) & s.between(0, 59)
-        return F.when(ok, F.try_make_timestamp_ntz(y, month, day, hour, mi, s))
-    return F.try_make_timestamp_ntz(y, month, day, zero, zero, zero)
+    if not p.has_time:
+        return F.try_make_timestamp_ntz(y, month, day, zero, zero, zero)
+    h, mi = part("h"), part("mi")
+    s = F.coalesce(part("s"), zero) if "s" in p.layout else zero
+    if "ap" in p.groups:
+        ap = F.upper(F.substring(raw, -2, 2))
+        has_ap = (ap == "AM") | (ap == "PM")
+        hour = F.when(~has_ap, F.when(h.between(0, 23), h)).when(
+            h.between(1, 12), (h % 12) + F.when(ap == "PM", 12).otherwise(0)
+        )
+    else:
+        hour = F.when(h.between(0, 23), h)
+    ok = hour.isNotNull() & mi.between(0, 59) & s.between(0, 59)
+    return F.when(ok, F.try_make_timestamp_ntz(y, month, day, hour, mi, s))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartline.functions import listlit
-from chartline.functions.patterns import DEFAULT_YEARS, PRECISION_RANK, build_patterns, parse_mention
+from chartline.functions.patterns import DEFAULT_YEARS, PRECISION_RANK, build_patterns, may_match, parse_mention
 from chartline.functions.text import joined_text
 
 STATUS_OK = "ok"
@@ -75,44 +75,53 @@ def quarantine_decode_errors(decoded: DataFrame, content_col: str = "content") -
 # ---------------------------------------------------------------------------
 
 
-def _pattern_mentions(text: Column, matches: Column, gaps: Column, pattern) -> Column:
-    """Struct per match of one pattern: offsets from the summed lengths of earlier gaps and matches."""
+def _pattern_mentions(matches: Column, gaps: Column, pattern) -> Column:
+    """Struct per match of one pattern: offsets from the summed lengths of earlier gaps and
+    matches, and the parsed value. ``precision`` is the pattern's; it counts only where
+    ``ts`` is not null."""
 
-    def one(raw: Column, k: Column) -> Column:
+    def locate(raw: Column, k: Column) -> Column:
         before_gaps = F.aggregate(F.slice(gaps, F.lit(1), k + 1), F.lit(0), lambda acc, g: acc + F.length(g))
         before_matches = F.aggregate(F.slice(matches, F.lit(1), k), F.lit(0), lambda acc, m: acc + F.length(m))
-        start = (before_gaps + before_matches).cast("int")
-        ts = parse_mention(raw, pattern)
-        return F.struct(
-            start.alias("start"),
-            (start + F.length(raw)).cast("int").alias("end"),
-            F.lit(pattern.pattern_id).alias("pattern_id"),
-            raw.alias("raw"),
-            ts.alias("ts"),
-            F.when(ts.isNotNull(), F.lit(pattern.precision)).alias("precision"),
-        )
+        return F.struct((before_gaps + before_matches).cast("int").alias("start"), raw.alias("raw"))
 
-    return F.transform(matches, one)
+    located = F.transform(matches, locate)
+    return F.transform(
+        located,
+        lambda m: F.struct(
+            m["start"].alias("start"),
+            (m["start"] + F.length(m["raw"])).cast("int").alias("end"),
+            F.lit(pattern.pattern_id).alias("pattern_id"),
+            m["raw"].alias("raw"),
+            parse_mention(m["raw"], pattern).alias("ts"),
+            F.lit(pattern.precision).alias("precision"),
+        ),
+    )
 
 
 def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] = DEFAULT_YEARS, out: str = "mentions") -> DataFrame:
     """Add ``out``: every match of every pattern in ``text_col`` with its parsed timestamp.
 
     Each pattern scans independently, so matches of different patterns may overlap. A
-    match that does not parse keeps a null ``ts`` and ``precision``.
+    match that does not parse keeps a null ``ts``; ``precision`` is the pattern's.
     """
     patterns = build_patterns(tuple(years))
     text = F.col(text_col)
-    scanned = df.select(
+    lower = F.col("_lower")
+    none = F.array().cast("array<string>")
+    scanned = df.withColumn("_lower", F.lower(text)).select(
         "*",
-        *[F.regexp_extract_all(text, F.lit(p.scan), 0).alias(f"_m{p.pattern_id}") for p in patterns],
-        *[F.split(text, p.scan, -1).alias(f"_g{p.pattern_id}") for p in patterns],
+        *[
+            F.when(may_match(lower, p), F.regexp_extract_all(text, F.lit(p.scan), 0)).otherwise(none).alias(f"_m{p.pattern_id}")
+            for p in patterns
+        ],
+        *[F.when(may_match(lower, p), F.split(text, p.scan, -1)).otherwise(none).alias(f"_g{p.pattern_id}") for p in patterns],
     )
     per_pattern = [
-        _pattern_mentions(text, F.col(f"_m{p.pattern_id}"), F.col(f"_g{p.pattern_id}"), p) for p in patterns
+        _pattern_mentions(F.col(f"_m{p.pattern_id}"), F.col(f"_g{p.pattern_id}"), p) for p in patterns
     ]
     mentions = F.when(text.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(*per_pattern))
-    tmp = [f"_m{p.pattern_id}" for p in patterns] + [f"_g{p.pattern_id}" for p in patterns]
+    tmp = ["_lower"] + [f"_m{p.pattern_id}" for p in patterns] + [f"_g{p.pattern_id}" for p in patterns]
     return scanned.withColumn(out, mentions).drop(*tmp)
 
 
@@ -304,7 +313,8 @@ def carry_date(docs: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFra
     """Merged mentions with time-only values dated from their neighbours, per distinct source row."""
     keep = ["document_id", "encounter_id", "created_at"]
     with_m = with_mentions(document_text(docs), years=years)
-    carried = with_m.select(*keep, "content", carry_expr(merge_expr(F.col("mentions"))).alias("carried"))
+    merged = with_m.select(*keep, "content", merge_expr(F.col("mentions")).alias("_merged"))
+    carried = merged.select(*keep, "content", carry_expr(F.col("_merged")).alias("carried"))
     return explode_structs(distinct_source_rows(carried), "carried", keep, "start").select(
         *keep, "start", "end", "ts", "precision", "pattern_id", "carried"
     )
@@ -317,13 +327,21 @@ def with_segments(docs: DataFrame, mode: str = "segments", years: Sequence[int]
         text_col = "text"
     with_m = with_mentions(docs, text_col=text_col, years=years)
     text = F.col(text_col)
+    # Each stage is its own projected column: a stage refers to its input several times
+    # inside array lambdas, and a column is computed once per row where an inlined
+    # expression would be recomputed at every reference.
     if mode == "segments":
-        seg = segments_expr(carry_expr(merge_expr(F.col("mentions"))), text)
+        staged = (
+            with_m.withColumn("_merged", merge_expr(F.col("mentions")))
+            .withColumn("_carried", carry_expr(F.col("_merged")))
+            .withColumn("segments", segments_expr(F.col("_carried"), text))
+            .drop("_merged", "_carried")
+        )
     elif mode == "last_mention":
-        seg = last_mention_expr(F.col("mentions"), text)
+        staged = with_m.withColumn("segments", last_mention_expr(F.col("mentions"), text))
     else:
         raise ValueError(f"unknown chronology mode: {mode}")
-    return with_m.withColumn("segments", seg).drop("mentions")
+    return staged.drop("mentions")
 
 
 def segment_documents(docs: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
