@@ -185,16 +185,18 @@ def answer_questions(
     questions: DataFrame,
     notes: DataFrame,
     index: DataFrame,
-    run_dir: str,
+    answers_path: str,
     embedder: Callable | None = None,
     generator: Callable | None = None,
     k: int = 3,
+    answered: DataFrame | None = None,
 ) -> DataFrame:
     """Validate every question, retrieve its encounter's context from ``index`` and answer it.
 
-    The model sees each distinct valid request with a hit exactly once: answers are
-    written to ``run_dir`` before they are joined back to every question row, so a retried
-    task or a second action reuses them instead of calling the model again.
+    Answers are appended to ``answers_path`` before they are joined back to the question
+    rows, so a retried task or a second action reuses them instead of calling the model
+    again. Requests already present in ``answered`` (earlier answers of the same job) are
+    not sent to the model at all. Invalid and no-hit requests never reach it.
     """
     checked = rt.validate_requests(questions, notes)
     distinct_valid = checked.where(F.col("status") == "valid").dropDuplicates(["request_id"])
@@ -204,9 +206,10 @@ def answer_questions(
     hits = hits.join(idx.select("vec_id", "document"), "vec_id")
     ctx = rt.build_context(distinct_valid.select("request_id", "encounter_id", "question"), hits, text_col="document")
     msgs = rt.build_messages(ctx.where(F.col("context").isNotNull()))
-    answers_path = path_join(run_dir, "answers")
-    rt.generate(msgs, generator).write.mode("overwrite").parquet(answers_path)
-    answers = spark.read.parquet(answers_path)
+    if answered is not None:
+        msgs = msgs.join(answered.select("request_id").distinct(), "request_id", "left_anti")
+    rt.generate(msgs, generator).write.mode("append").parquet(answers_path)
+    answers = spark.read.parquet(answers_path).dropDuplicates(["request_id"])
     per_request = ctx.join(answers, "request_id", "left").select(
         "request_id",
         F.when(F.col("context").isNull(), F.lit("no_hit"))
@@ -232,12 +235,15 @@ def answer_questions_job(spark: SparkSession, data_dir: str, embedder: Callable
     run_dir = new_run_dir(spark, "answer_questions")
     index_path = path_join(run_dir, "index")
     search_index(spark, data_dir, embedder).write.mode("overwrite").parquet(index_path)
-    return answer_questions(
+    result = answer_questions(
         spark,
         read_table(spark, data_dir, QUESTIONS),
         _notes(spark, data_dir),
         spark.read.parquet(index_path),
-        run_dir,
+        path_join(run_dir, "answers"),
         embedder=embedder,
         generator=generator,
     )
+    out = path_join(run_dir, "results")
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
