@@ -190,6 +190,75 @@ def nearest(requests: DataFrame, index: DataFrame, k: int = 3, block_size: int =
     )
 
 
+def _hyperplanes(dim: int, bits: int, seed: int) -> list[list[float]]:
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    return rng.standard_normal((bits, dim)).round(6).tolist()
+
+
+def approx_nearest(
+    requests: DataFrame,
+    index: DataFrame,
+    k: int = 3,
+    bits: int = 3,
+    min_bucketed: int = 64,
+    seed: int = 7,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Approximate per-encounter top-k by random-hyperplane hashing with multi-probe.
+
+    Vectors of encounters with at least ``min_bucketed`` candidates are hashed into
+    ``2**bits`` buckets by the signs of their projections on fixed random hyperplanes; a
+    request scores only its own bucket and the buckets one bit away. Small encounters, and
+    requests whose probes find fewer than ``min(k, candidates)`` vectors, are searched
+    exactly, so every request with candidates gets its full count of hits. Distances of
+    the returned hits are exact.
+    """
+    dim_row = index.where(F.col("embedding").isNotNull()).select(F.size("embedding").alias("d")).limit(1).collect()
+    if not dim_row:
+        return nearest(requests, index, k, block_size)
+    planes = _hyperplanes(int(dim_row[0]["d"]), bits, seed)
+
+    def bucket(v: Column) -> Column:
+        total = F.lit(0)
+        for j, plane in enumerate(planes):
+            lit_plane = F.array(*[F.lit(float(x)) for x in plane])
+            total = total + F.when(_dot(v, lit_plane) > 0, F.lit(1 << j)).otherwise(F.lit(0))
+        return total
+
+    usable = index.where(F.col("embedding").isNotNull()).withColumn("_norm", _norm(F.col("embedding"))).where(F.col("_norm") > 0)
+    sizes = usable.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("_n"))
+    big = sizes.where(F.col("_n") >= min_bucketed)
+    bucketed = usable.join(big, "encounter_id").withColumn("_bucket", bucket(F.col("embedding")))
+    q = (
+        requests.where(F.col("embedding").isNotNull())
+        .withColumn("_qnorm", _norm(F.col("embedding")))
+        .where(F.col("_qnorm") > 0)
+        .join(sizes, "encounter_id")
+    )
+    q_big = q.where(F.col("_n") >= min_bucketed).withColumn("_home", bucket(F.col("embedding")))
+    probes = q_big.select(
+        "request_id", "encounter_id", "embedding", "_qnorm", "_n",
+        F.explode(F.array(F.col("_home"), *[F.col("_home").bitwiseXOR(F.lit(1 << j)) for j in range(bits)])).alias("_bucket"),
+    )
+    cand = probes.join(bucketed.select("encounter_id", "_bucket", "vec_id", F.col("embedding").alias("_v"), "_norm"), ["encounter_id", "_bucket"])
+    scored = cand.select(
+        "request_id",
+        "_n",
+        "vec_id",
+        (1.0 - _dot(F.col("embedding"), F.col("_v")) / (F.col("_qnorm") * F.col("_norm"))).alias("distance"),
+    ).withColumn("rounded", F.round("distance", 6))
+    w = Window.partitionBy("request_id").orderBy("rounded", "vec_id")
+    approx_hits = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    found = approx_hits.groupBy("request_id", "_n").agg(F.count(F.lit(1)).alias("_found"))
+    complete = found.where(F.col("_found") >= F.least(F.lit(k), F.col("_n"))).select("request_id")
+    exact_reqs = requests.join(complete, "request_id", "left_anti")
+    exact = nearest(exact_reqs, index, k, block_size)
+    kept = approx_hits.join(complete, "request_id").select("request_id", F.col("rank").cast("int").alias("rank"), "vec_id", "distance")
+    return kept.unionByName(exact)
+
+
 # ---------------------------------------------------------------------------
 # Context, messages and answers
 # ---------------------------------------------------------------------------

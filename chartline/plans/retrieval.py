@@ -92,6 +92,13 @@ def _chunk_hits(spark: SparkSession, data_dir: str, requests: DataFrame, k: int
     return hits.join(index.select("vec_id", "chunk_text"), "vec_id").select("request_id", "rank", "vec_id", "distance", "chunk_text")
 
 
+def approx_nearest_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate three-nearest chunks per question vector (hashed buckets, multi-probe)."""
+    index = read_table(spark, data_dir, DVECS)
+    hits = rt.approx_nearest(_vector_requests(spark, data_dir), index.select("vec_id", "encounter_id", "embedding"), k=3)
+    return hits.join(index.select("vec_id", "chunk_text"), "vec_id").select("request_id", "rank", "vec_id", "distance", "chunk_text")
+
+
 def nearest_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question vector, the three nearest chunks of its own encounter."""
     return _chunk_hits(spark, data_dir, _vector_requests(spark, data_dir))
@@ -190,6 +197,7 @@ def answer_questions(
     generator: Callable | None = None,
     k: int = 3,
     answered: DataFrame | None = None,
+    known_key: str = KEY,
 ) -> DataFrame:
     """Validate every question, retrieve its encounter's context from ``index`` and answer it.
 
@@ -198,7 +206,7 @@ def answer_questions(
     again. Requests already present in ``answered`` (earlier answers of the same job) are
     not sent to the model at all. Invalid and no-hit requests never reach it.
     """
-    checked = rt.validate_requests(questions, notes)
+    checked = rt.validate_requests(questions, notes, known_key)
     distinct_valid = checked.where(F.col("status") == "valid").dropDuplicates(["request_id"])
     q_emb = rt.embed(distinct_valid.select("request_id", "encounter_id", "question"), "question", embedder=embedder)
     idx = index.select(F.col("doc_id").alias("vec_id"), "encounter_id", "embedding", "document")
@@ -247,3 +255,44 @@ def answer_questions_job(spark: SparkSession, data_dir: str, embedder: Callable
     out = path_join(run_dir, "results")
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def segment_index(spark: SparkSession, data_dir: str, embedder: Callable | None = None) -> DataFrame:
+    """Search index over distinct chronology segments: one vector per segment."""
+    from chartline.plans.chronology import chronology_of
+
+    rows = chronology_of(read_table(spark, data_dir, "encounter_docs")).where(
+        F.col("encounter_id").isNotNull() & F.col("content").isNotNull() & (F.length(strip_ws(F.col("content"))) > 0)
+    )
+    distinct = rows.select("encounter_id", "document_id", "segment_no", "content").distinct()
+    keyed = distinct.withColumn(
+        "doc_id",
+        F.concat_ws("#", F.col("document_id"), F.col("segment_no").cast("string"), F.substring(F.sha2(F.col("content"), 256), 1, 16)),
+    )
+    return rt.embed(keyed, "content", embedder=embedder).select(
+        "doc_id", "encounter_id", "document_id", "segment_no", F.col("content").alias("document"), "embedding"
+    )
+
+
+def search_segments_job(spark: SparkSession, data_dir: str, embedder: Callable | None = None, generator: Callable | None = None) -> DataFrame:
+    """Answer every question from the three nearest chronology segments of its encounter.
+
+    Requests are validated against the encounters of the source documents; the context is
+    the hit segments in rank order. One row per question row.
+    """
+    run_dir = new_run_dir(spark, "search_segments")
+    index_path = path_join(run_dir, "segment_index")
+    segment_index(spark, data_dir, embedder).write.mode("overwrite").parquet(index_path)
+    known = read_table(spark, data_dir, "encounter_docs").select(F.col("encounter_id").alias(KEY))
+    result = answer_questions(
+        spark,
+        read_table(spark, data_dir, QUESTIONS),
+        known,
+        spark.read.parquet(index_path),
+        path_join(run_dir, "answers"),
+        embedder=embedder,
+        generator=generator,
+    )
+    out = path_join(run_dir, "results")
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
