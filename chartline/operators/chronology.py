@@ -99,12 +99,28 @@ def _pattern_mentions(matches: Column, gaps: Column, pattern) -> Column:
     )
 
 
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    The text work is CPU-bound per row, so a scan that yields a handful of splits (a small
+    table in few files) would leave cores idle. Large inputs already scan in many splits
+    and pass through untouched; streaming inputs are left as they arrive.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] = DEFAULT_YEARS, out: str = "mentions") -> DataFrame:
     """Add ``out``: every match of every pattern in ``text_col`` with its parsed timestamp.
 
     Each pattern scans independently, so matches of different patterns may overlap. A
     match that does not parse keeps a null ``ts``; ``precision`` is the pattern's.
     """
+    df = spread(df)
     patterns = build_patterns(tuple(years))
     text = F.col(text_col)
     lower = F.col("_lower")

@@ -235,19 +235,20 @@ def latest_document_revisions_job(spark: SparkSession, data_dir: str) -> DataFra
     return quality.latest_revisions(_docs(spark, data_dir))
 
 
-def _distinct_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = _docs(spark, data_dir).dropDuplicates()
-    return chron.with_segments(docs)
+def _rows_for_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = _docs(spark, data_dir).withColumn("content_key", F.sha2(F.to_json("content"), 256))
+    keep = ("document_id", "mrn", "encounter_id", "doc_type", "author", "created_at", "source_system", "content_key")
+    return chron.chronology_rows(docs, keep=keep)
 
 
 def late_documents_job(spark: SparkSession, data_dir: str, lag_days: float = 7.0) -> DataFrame:
     """Distinct rows ingested more than ``lag_days`` after the latest time their text names."""
-    return quality.late_rows(_distinct_with_segments(spark, data_dir), lag_days)
+    return quality.late_rows(_rows_for_lag(spark, data_dir), lag_days)
 
 
 def approx_ingest_lag_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of ingest delay per source system."""
-    return rollups.approx_lag_quantiles(quality.late_rows(_distinct_with_segments(spark, data_dir), 0.0))
+    return rollups.approx_lag_quantiles(quality.late_rows(_rows_for_lag(spark, data_dir), 0.0))
 
 
 def approx_distinct_patients_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
