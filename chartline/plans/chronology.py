@@ -21,6 +21,54 @@ from chartline.sources.csv_io import read_records_csv, write_records_csv
 from chartline.sources.tables import read_table, require_columns, scan_table
 
 DOCS = "encounter_docs"
+
+# Reference SQL (DuckDB dialect, tables as views) stating what some jobs return; the
+# tests compare the jobs with it.
+_WS = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+LATEST_REVISIONS_SQL = """
+with d as (
+  select document_id, mrn, encounter_id, doc_type, author, content, created_at, source_system,
+    count(*) as copies
+  from encounter_docs group by all
+), ranked as (
+  select *,
+    row_number() over (partition by document_id order by created_at desc, to_json(content)::varchar desc) as rn,
+    count(*) over (partition by document_id) as n_versions,
+    sum(copies) over (partition by document_id) as n_copies
+  from d
+)
+select document_id, mrn, encounter_id, doc_type, author, content, created_at, source_system,
+  n_versions, cast(n_copies as bigint) as n_copies
+from ranked where rn = 1
+"""
+
+VALIDATE_SOURCE_SQL = f"""
+select document_id, encounter_id, created_at, reason from (
+  select *, case
+    when encounter_id is null or {_strip_sql('encounter_id')} = '' then 'null_encounter'
+    when {_strip_sql('encounter_id')} <> encounter_id then 'padded_encounter'
+    when content is null then 'null_content'
+    when len(content) = 0 then 'empty_content'
+    when len(list_filter(content, lambda x: x is null)) > 0 then 'null_piece'
+    when len(list_filter(content, lambda x: {_strip_sql('x')} <> '')) = 0 then 'no_text'
+  end as reason
+  from encounter_docs
+) where reason is not null
+"""
+
+FILTER_BY_QUESTIONS_SQL = f"""
+select * from encounter_docs
+where encounter_id in (
+  select {_strip_sql('encounter_id')} from questions
+  where encounter_id is not null and {_strip_sql('encounter_id')} <> ''
+)
+"""
 LEGACY = "legacy_extract"
 DEFAULT_EXTRACT_IDS = ("39990001", "40000001")
 DEFAULT_LOOKUP_ID = "39990001"
@@ -219,7 +267,8 @@ def filter_encounters_by_table_job(spark: SparkSession, data_dir: str) -> DataFr
     from chartline.operators.tables import filter_encounters
 
     ids = read_table(spark, data_dir, "questions").select("encounter_id")
-    return filter_encounters(_docs(spark, data_dir), ids)
+    docs = _docs(spark, data_dir)
+    return filter_encounters(docs, ids).select(*docs.columns)
 
 
 def validate_source_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,68 @@ from chartline.operators import tables
 from chartline.session import new_run_dir, path_join
 from chartline.sources.tables import read_table, scan_table
 
+# Reference SQL (DuckDB dialect, tables as views) stating what some jobs return; the
+# tests compare the jobs with it. WS is Python's whitespace set, as stripping uses it.
+_WS = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+VALIDATE_REQUESTS_SQL = f"""
+with q as (
+  select request_id, {_strip_sql('encounter_id')} as encounter_id, {_strip_sql('question')} as question
+  from questions
+), known as (
+  select distinct filename_encounter_id as k from discharge_notes where filename_encounter_id is not null
+)
+select request_id, encounter_id, question,
+  case when encounter_id is null or encounter_id = '' then 'blank_id'
+       when encounter_id not in (select k from known) then 'unknown_id'
+       when question is null or question = '' then 'blank_question'
+       else 'valid' end as status
+from q
+"""
+
+_TEXT_COLUMNS = ("author_role", "narrative", "assessment", "medications", "plan_text")
+
+TEXT_CELLS_SQL = "select * from (" + " union all ".join(
+    f"select filename_encounter_id as encounter_id, note_seq, {i} as column_no, '{c}' as column_name, "
+    f"{_strip_sql(c)} as cell from discharge_notes"
+    for i, c in enumerate(_TEXT_COLUMNS, start=1)
+) + ") where cell is not null and cell <> ''"
+
+ASSEMBLE_DOCUMENTS_SQL = f"""
+with r as (
+  select filename_encounter_id as encounter_id, note_seq,
+    list_filter([{', '.join(_strip_sql(c) for c in _TEXT_COLUMNS)}], lambda x: x is not null and x <> '') as cells
+  from discharge_notes where filename_encounter_id is not null
+), r2 as (
+  select encounter_id, note_seq, cells, array_to_string(cells, ' ') as row_text from r where len(cells) > 0
+)
+select 'doc_' || encounter_id as doc_id, encounter_id,
+  string_agg(row_text, ' ' order by note_seq asc nulls last, row_text) as document,
+  sum(len(cells)) as n_cells
+from r2 group by encounter_id
+"""
+
+LIST_ENCOUNTERS_SQL = """
+with r as (
+  select filename_encounter_id as encounter_id, updated_at, note_seq from discharge_notes
+  where filename_encounter_id is not null
+), f as (
+  select encounter_id, min(updated_at) as u from r group by encounter_id
+), g as (
+  select r.encounter_id, f.u, min(case when note_seq is null then 1 else 0 end) as nn, min(note_seq) as s
+  from r join f on r.encounter_id = f.encounter_id and r.updated_at = f.u group by r.encounter_id, f.u
+), ranked as (
+  select encounter_id, row_number() over (order by u, nn, s, encounter_id) as rank, count(*) over () as total from g
+)
+select cast(rank as integer) as rank, encounter_id, total, greatest(total - 10, 0) as remaining
+from ranked where rank <= 10
+"""
+
 NOTES = "discharge_notes"
 QUESTIONS = "questions"
 QVECS = "question_vectors"
