@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +21,23 @@ _POS = "_chartline_pos"
 
 
 def number_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], name: str, work_dir: str) -> DataFrame:
-    """Return ``df`` with ``name`` = 1-based position in ``order`` over the whole table."""
+    """Return ``df`` with ``name`` = 1-based position in ``order`` over the whole table.
+
+    The input is persisted (memory, then disk) for the duration of the sort: the range
+    partitioner samples it before the sort reads it, and the input is usually expensive.
+    """
     staged_path = work_dir.rstrip("/") + "/ordered"
-    (
-        df.orderBy(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .write.mode("overwrite")
-        .parquet(staged_path)
-    )
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            kept.orderBy(*order)
+            .withColumn(_PART, F.spark_partition_id())
+            .withColumn(_POS, F.monotonically_increasing_id())
+            .write.mode("overwrite")
+            .parquet(staged_path)
+        )
+    finally:
+        kept.unpersist()
     staged = spark.read.parquet(staged_path)
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,8 +16,9 @@ class EmptyInputError(ValueError):
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)
+    together with any ``<folder>/<name>-<part>.parquet`` files delivered later."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def require_columns(df: DataFrame, required: Iterable[str], table: str = "table") -> DataFrame:
