@@ -38,7 +38,10 @@ with d as (
   from encounter_docs group by all
 ), ranked as (
   select *,
-    row_number() over (partition by document_id order by created_at desc, to_json(content)::varchar desc) as rn,
+    row_number() over (
+      partition by document_id
+      order by created_at desc, to_json(content)::varchar desc, mrn desc nulls last, encounter_id desc nulls last,
+        doc_type desc nulls last, author desc nulls last, source_system desc nulls last) as rn,
     count(*) over (partition by document_id) as n_versions,
     sum(copies) over (partition by document_id) as n_copies
   from d
@@ -62,6 +65,36 @@ select document_id, encounter_id, created_at, reason from (
 ) where reason is not null
 """
 
+SCAN_DOCUMENTS_SQL = "select * from encounter_docs"
+
+CSV_ROUND_TRIP_SQL = "select document_id, mrn, encounter_id, content, exported_at from legacy_extract"
+
+EXTRACT_ENCOUNTER_CSV_SQL = """
+select document_id, mrn, encounter_id, doc_type, author, to_json(content)::varchar as content, created_at, source_system
+from encounter_docs where encounter_id in ('39990001', '40000001')
+"""
+
+# The list-literal grammar of the content decoder, in RE2 syntax.
+_LWS = r"[ \t\n\x0B\f\r]"
+_TOKEN_RE2 = r"""(?:"(?:[^"\\\r\n]|\\[^\r\n])*"|''(?:[^''\\\r\n]|\\[^\r\n])*''|[-+]?[0-9]+(?:\.[0-9]+)?)"""
+
+QUARANTINE_DECODE_ERRORS_SQL = f"""
+select document_id, mrn, encounter_id, content from legacy_extract
+where starts_with(content, '[') and ends_with(content, ']')
+  and not regexp_full_match(content, '\\[{_LWS}*(?:{_TOKEN_RE2}(?:{_LWS}*,?{_LWS}*{_TOKEN_RE2})*(?:{_LWS}*,)?)?{_LWS}*\\]')
+"""
+
+PROFILE_TABLE_SQL = """
+select
+  (select count(*) from encounter_docs) as row_count,
+  (select cast(count(*) as integer) from information_schema.columns where table_name = 'encounter_docs') as column_count,
+  (select list(column_name order by ordinal_position) from information_schema.columns where table_name = 'encounter_docs') as column_names,
+  (select substring(array_to_string(list_filter(content, lambda x: x is not null), ' '), 1, 200)
+     from encounter_docs
+     order by document_id, created_at, array_to_string(list_filter(content, lambda x: x is not null), ' ')
+     limit 1) as preview
+"""
+
 FILTER_BY_QUESTIONS_SQL = f"""
 select * from encounter_docs
 where encounter_id in (

@@ -59,6 +59,12 @@ select 'doc_' || encounter_id as doc_id, encounter_id,
 from r2 group by encounter_id
 """
 
+SELECT_TEXT_COLUMNS_SQL = """
+select cast(ordinal_position as integer) as position, column_name from information_schema.columns
+where table_name = 'discharge_notes' and data_type = 'VARCHAR'
+  and not regexp_matches(lower(column_name), 'id|encounter|filename|date|time|created|updated')
+"""
+
 LIST_ENCOUNTERS_SQL = """
 with r as (
   select filename_encounter_id as encounter_id, updated_at, note_seq from discharge_notes

@@ -4,6 +4,7 @@ import pytest
 from chartline.operators import tables as T
 from chartline.plans import chronology as jobs
 from chartline.plans import retrieval as qa
+from chartline.streaming import jobs as sj
 
 
 def _duck(folder):
@@ -41,6 +42,31 @@ def test_table_queries_match_sql(spark, request, which):
         (jobs.latest_document_revisions_job, jobs.LATEST_REVISIONS_SQL),
         (jobs.validate_source_documents_job, jobs.VALIDATE_SOURCE_SQL),
         (jobs.filter_encounters_by_table_job, jobs.FILTER_BY_QUESTIONS_SQL),
+        (jobs.scan_documents_checked_job, jobs.SCAN_DOCUMENTS_SQL),
+        (jobs.csv_round_trip_job, jobs.CSV_ROUND_TRIP_SQL),
+        (jobs.extract_encounter_csv_job, jobs.EXTRACT_ENCOUNTER_CSV_SQL),
+        (jobs.quarantine_decode_errors_job, jobs.QUARANTINE_DECODE_ERRORS_SQL),
+        (jobs.profile_table_job, jobs.PROFILE_TABLE_SQL),
+        (qa.select_text_columns_job, qa.SELECT_TEXT_COLUMNS_SQL),
+    ]
+    for job, sql in cases:
+        got = job(spark, folder)
+        expected = con.execute(sql).fetchall()
+        cols = [d[0] for d in con.description]
+        got_rows = _bag(tuple(r[c] for c in cols) for r in got.collect())
+        exp_rows = _bag(expected)
+        assert got_rows == exp_rows, (job.__name__, list((got_rows - exp_rows).items())[:3], list((exp_rows - got_rows).items())[:3])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_streaming_results_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = _duck(folder)
+    cases = [
+        (sj.stream_ingest_counts_job, sj.INGEST_COUNTS_SQL),
+        (sj.stream_dedupe_documents_job, sj.DEDUPE_DOCUMENTS_SQL),
+        (sj.stream_latest_revisions_job, sj.LATEST_REVISIONS_SQL),
+        (sj.stream_encounter_sessions_job, sj.ENCOUNTER_SESSIONS_SQL),
     ]
     for job, sql in cases:
         got = job(spark, folder)
