@@ -168,17 +168,23 @@ def may_match(lower_text: Column, p: MentionPattern) -> Column:
     return cond
 
 
-def parse_mention(raw: Column, p: MentionPattern) -> Column:
+def digit_runs(raw: Column) -> Column:
+    """The digit runs of a match, in order."""
+    return F.regexp_extract_all(raw, F.lit(DIGIT_RUNS), 0)
+
+
+def parse_mention(raw: Column, p: MentionPattern, runs: Column | None = None) -> Column:
     """Timestamp for one match of pattern ``p``, or null when it names no valid date or time.
 
-    The parts are read from the match's digit runs, whose order each pattern fixes (one
-    regex call per match); AM/PM, when the pattern allows it, is the match's last two
+    The parts are read from the match's digit runs (``runs``, computed from ``raw`` when not
+    given), whose order each pattern fixes; AM/PM, when the pattern allows it, is the match's last two
     characters. Year-first dates are year/month/day. Year-last dates are day first,
     falling back to month first only when day first is impossible. Hours run 0-23, or
     1-12 with AM/PM (12 AM is midnight); minutes and seconds 0-59; a fraction of a second
     is dropped. Time-only values are dated 1900-01-01.
     """
-    runs = F.regexp_extract_all(raw, F.lit(DIGIT_RUNS), 0)
+    if runs is None:
+        runs = digit_runs(raw)
 
     def part(name: str) -> Column:
         return F.try_element_at(runs, F.lit(p.layout[name])).try_cast("int")

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartline.functions import listlit
-from chartline.functions.patterns import DEFAULT_YEARS, PRECISION_RANK, build_patterns, may_match, parse_mention
+from chartline.functions.patterns import (
+    DEFAULT_YEARS,
+    PRECISION_RANK,
+    build_patterns,
+    digit_runs,
+    may_match,
+    parse_mention,
+)
 from chartline.functions.text import joined_text
 
 STATUS_OK = "ok"
@@ -83,7 +90,9 @@ def _pattern_mentions(matches: Column, gaps: Column, pattern) -> Column:
     def locate(raw: Column, k: Column) -> Column:
         before_gaps = F.aggregate(F.slice(gaps, F.lit(1), k + 1), F.lit(0), lambda acc, g: acc + F.length(g))
         before_matches = F.aggregate(F.slice(matches, F.lit(1), k), F.lit(0), lambda acc, m: acc + F.length(m))
-        return F.struct((before_gaps + before_matches).cast("int").alias("start"), raw.alias("raw"))
+        return F.struct(
+            (before_gaps + before_matches).cast("int").alias("start"), raw.alias("raw"), digit_runs(raw).alias("runs")
+        )
 
     located = F.transform(matches, locate)
     return F.transform(
@@ -93,7 +102,7 @@ def _pattern_mentions(matches: Column, gaps: Column, pattern) -> Column:
             (m["start"] + F.length(m["raw"])).cast("int").alias("end"),
             F.lit(pattern.pattern_id).alias("pattern_id"),
             m["raw"].alias("raw"),
-            parse_mention(m["raw"], pattern).alias("ts"),
+            parse_mention(m["raw"], pattern, m["runs"]).alias("ts"),
             F.lit(pattern.precision).alias("precision"),
         ),
     )

@@ -134,25 +134,29 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def index_blocks(index: DataFrame, block_size: int = BLOCK_SIZE, payload: str | None = None) -> DataFrame:
+def index_blocks(index: DataFrame, block_size: int = BLOCK_SIZE, payload: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Pack each encounter's usable vectors into blocks of about ``block_size``.
 
     Vectors that are null or all zeros are not candidates. Block numbers come from a hash of
     the vector id modulo the encounter's block count, so blocking needs only a per-encounter
-    count (a partial aggregate), never a sort of a large encounter.
+    count (a partial aggregate), never a sort of a large encounter. Returns the blocks and
+    the block count per encounter.
     """
     usable = index.where(F.col("embedding").isNotNull()).withColumn("_norm", _norm(F.col("embedding"))).where(F.col("_norm") > 0)
     counts = usable.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("_n"))
-    blocks_per = F.greatest(F.ceil(F.col("_n") / F.lit(float(block_size))), F.lit(1))
+    per_encounter = counts.select(
+        "encounter_id", F.greatest(F.ceil(F.col("_n") / F.lit(float(block_size))), F.lit(1)).cast("long").alias("_blocks")
+    )
     fields = [F.col("vec_id"), F.col("embedding"), F.col("_norm").alias("norm")]
     if payload:
         fields.append(F.col(payload))
-    return (
-        usable.join(counts, "encounter_id")
-        .withColumn("_block", F.pmod(F.xxhash64("vec_id"), blocks_per.cast("long")))
+    blocks = (
+        usable.join(per_encounter, "encounter_id")
+        .withColumn("_block", F.pmod(F.xxhash64("vec_id"), F.col("_blocks")))
         .groupBy("encounter_id", "_block")
         .agg(F.collect_list(F.struct(*fields)).alias("_vectors"))
     )
+    return blocks, per_encounter
 
 
 def nearest(requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -162,15 +166,21 @@ def nearest(requests: DataFrame, index: DataFrame, k: int = 3, block_size: int =
     ``vec_id``, ``encounter_id`` and ``embedding``. Distance is 1 minus cosine similarity in
     double; ranking uses the distance rounded to 6 decimals, ties by smaller ``vec_id``.
     A zero or null question vector has no candidates.
+
+    Each request is fanned out over its encounter's block numbers and joined to the blocks
+    on (encounter, block), so the blocks of a large encounter are scored in separate tasks.
     """
+    blocks, per_encounter = index_blocks(index, block_size)
     q = (
         requests.where(F.col("embedding").isNotNull())
         .withColumn("_qnorm", _norm(F.col("embedding")))
         .where(F.col("_qnorm") > 0)
         .select("request_id", "encounter_id", F.col("embedding").alias("_q"), "_qnorm")
+        .join(per_encounter, "encounter_id")
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+        .drop("_blocks")
     )
-    blocks = index_blocks(index, block_size)
-    pairs = q.join(blocks, "encounter_id")
+    pairs = q.join(blocks, ["encounter_id", "_block"])
     distances = F.transform(
         "_vectors",
         lambda v: F.struct(

@@ -239,6 +239,25 @@ def coverage_by_doc_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.coverage_by_doc_type(rows)
 
 
+def coverage_by_source_system_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timestamp coverage of the chronology per source system, to see which feed sends
+    documents that cannot be dated."""
+    rows = chronology_of(_docs(spark, data_dir), keep=("document_id", "mrn", "encounter_id", "source_system"))
+    return rollups.timestamp_coverage(rows, by=["source_system"])
+
+
+def pattern_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts a pattern matched but could not turn into a valid date or time, with how often
+    and in how many documents, to audit the date rules (impossible dates, bad clock times)."""
+    docs = _docs(spark, data_dir).select("document_id", "content")
+    mentions = chron.explode_structs(chron.with_mentions(chron.document_text(docs)), "mentions", ["document_id"], "start")
+    return (
+        mentions.where(F.col("ts").isNull())
+        .groupBy("pattern_id", "raw")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("document_id").alias("documents"))
+    )
+
+
 def coverage_by_encounter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.coverage_by_encounter(chronology_of(_docs(spark, data_dir)))
 
