@@ -22,7 +22,7 @@ from chartline.sources.tables import read_table, require_columns, scan_table
 
 DOCS = "encounter_docs"
 
-# Reference SQL (DuckDB dialect, tables as views) stating what some jobs return; the
+# Expected-result SQL (DuckDB dialect, tables as views) stating what some jobs return; the
 # tests compare the jobs with it.
 _WS = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

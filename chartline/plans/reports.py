@@ -1,4 +1,4 @@
-"""Timeline, coding and discharge-report jobs over the source documents and reference tables.
+"""Timeline, coding and discharge-report jobs over the source documents and lookup tables (lexicon, codes, rules).
 
 A job computes the chronology and its facts once, writes them to its run folder and reads
 them back, so the several branches of a report (header, facts, terms, codes) share one

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartline.operators import chronology as C
 from chartline.plans import chronology as jobs
-from tests import chronology_reference as ref
+from tests import chronology_brute_force as ref
 
 SCHEMA = "document_id string, mrn string, encounter_id string, content array<string>, created_at timestamp_ntz"
 T0 = dt.datetime(2024, 1, 1)
