@@ -28,6 +28,7 @@ from chartline.functions.patterns import (
     may_match,
     parse_mention,
 )
+from chartline.functions.memo import per_context
 from chartline.functions.text import joined_text
 
 STATUS_OK = "ok"
@@ -130,24 +131,27 @@ def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] =
     match that does not parse keeps a null ``ts``; ``precision`` is the pattern's.
     """
     df = spread(df)
-    patterns = build_patterns(tuple(years))
+    scans, mentions = _mention_columns(text_col, tuple(years))
+    tmp = [name for name, _ in scans]
+    scanned = df.withColumn("_lower", F.lower(F.col(text_col))).select("*", *[c.alias(name) for name, c in scans])
+    return scanned.withColumn(out, mentions).drop("_lower", *tmp)
+
+
+@per_context
+def _mention_columns(text_col: str, years: tuple[int, ...]) -> tuple[list[tuple[str, Column]], Column]:
+    """The scan columns (matches and gaps per pattern) and the mentions expression over them."""
+    patterns = build_patterns(years)
     text = F.col(text_col)
     lower = F.col("_lower")
     none = F.array().cast("array<string>")
-    scanned = df.withColumn("_lower", F.lower(text)).select(
-        "*",
-        *[
-            F.when(may_match(lower, p), F.regexp_extract_all(text, F.lit(p.scan), 0)).otherwise(none).alias(f"_m{p.pattern_id}")
-            for p in patterns
-        ],
-        *[F.when(may_match(lower, p), F.split(text, p.scan, -1)).otherwise(none).alias(f"_g{p.pattern_id}") for p in patterns],
-    )
-    per_pattern = [
-        _pattern_mentions(F.col(f"_m{p.pattern_id}"), F.col(f"_g{p.pattern_id}"), p) for p in patterns
-    ]
+    scans = []
+    for p in patterns:
+        scans.append((f"_m{p.pattern_id}", F.when(may_match(lower, p), F.regexp_extract_all(text, F.lit(p.scan), 0)).otherwise(none)))
+    for p in patterns:
+        scans.append((f"_g{p.pattern_id}", F.when(may_match(lower, p), F.split(text, p.scan, -1)).otherwise(none)))
+    per_pattern = [_pattern_mentions(F.col(f"_m{p.pattern_id}"), F.col(f"_g{p.pattern_id}"), p) for p in patterns]
     mentions = F.when(text.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(*per_pattern))
-    tmp = ["_lower"] + [f"_m{p.pattern_id}" for p in patterns] + [f"_g{p.pattern_id}" for p in patterns]
-    return scanned.withColumn(out, mentions).drop(*tmp)
+    return scans, mentions
 
 
 def parsed_mentions(mentions: Column) -> Column:
@@ -163,6 +167,26 @@ def _rank(precision: Column) -> Column:
     )
 
 
+@per_context
+def merged_of(mentions_col: str) -> Column:
+    return merge_expr(F.col(mentions_col))
+
+
+@per_context
+def carried_of(merged_col: str) -> Column:
+    return carry_expr(F.col(merged_col))
+
+
+@per_context
+def segments_of(carried_col: str, text_col: str) -> Column:
+    return segments_expr(F.col(carried_col), F.col(text_col))
+
+
+@per_context
+def last_mention_of(mentions_col: str, text_col: str) -> Column:
+    return last_mention_expr(F.col(mentions_col), F.col(text_col))
+
+
 def merge_expr(mentions: Column) -> Column:
     """Merge overlapping parsed mentions (gaps and islands over the sorted array).
 
@@ -328,7 +352,7 @@ def merge_mentions(docs: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> Dat
     """Overlapping parsed mentions merged, per distinct source row."""
     keep = ["document_id", "encounter_id", "created_at"]
     with_m = with_mentions(document_text(docs), years=years)
-    merged = with_m.select(*keep, "content", merge_expr(F.col("mentions")).alias("merged"))
+    merged = with_m.select(*keep, "content", merged_of("mentions").alias("merged"))
     return explode_structs(distinct_source_rows(merged), "merged", keep, "start").select(
         *keep, "start", "end", "ts", "precision", "pattern_id", "n_merged"
     )
@@ -338,8 +362,8 @@ def carry_date(docs: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFra
     """Merged mentions with time-only values dated from their neighbours, per distinct source row."""
     keep = ["document_id", "encounter_id", "created_at"]
     with_m = with_mentions(document_text(docs), years=years)
-    merged = with_m.select(*keep, "content", merge_expr(F.col("mentions")).alias("_merged"))
-    carried = merged.select(*keep, "content", carry_expr(F.col("_merged")).alias("carried"))
+    merged = with_m.select(*keep, "content", merged_of("mentions").alias("_merged"))
+    carried = merged.select(*keep, "content", carried_of("_merged").alias("carried"))
     return explode_structs(distinct_source_rows(carried), "carried", keep, "start").select(
         *keep, "start", "end", "ts", "precision", "pattern_id", "carried"
     )
@@ -351,19 +375,18 @@ def with_segments(docs: DataFrame, mode: str = "segments", years: Sequence[int]
         docs = document_text(docs)
         text_col = "text"
     with_m = with_mentions(docs, text_col=text_col, years=years)
-    text = F.col(text_col)
     # Each stage is its own projected column: a stage refers to its input several times
     # inside array lambdas, and a column is computed once per row where an inlined
     # expression would be recomputed at every reference.
     if mode == "segments":
         staged = (
-            with_m.withColumn("_merged", merge_expr(F.col("mentions")))
-            .withColumn("_carried", carry_expr(F.col("_merged")))
-            .withColumn("segments", segments_expr(F.col("_carried"), text))
+            with_m.withColumn("_merged", merged_of("mentions"))
+            .withColumn("_carried", carried_of("_merged"))
+            .withColumn("segments", segments_of("_carried", text_col))
             .drop("_merged", "_carried")
         )
     elif mode == "last_mention":
-        staged = with_m.withColumn("segments", last_mention_expr(F.col("mentions"), text))
+        staged = with_m.withColumn("segments", last_mention_of("mentions", text_col))
     else:
         raise ValueError(f"unknown chronology mode: {mode}")
     return staged.drop("mentions")
