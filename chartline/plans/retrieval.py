@@ -55,7 +55,7 @@ with r as (
 )
 select 'doc_' || encounter_id as doc_id, encounter_id,
   string_agg(row_text, ' ' order by note_seq asc nulls last, row_text) as document,
-  sum(len(cells)) as n_cells
+  cast(sum(len(cells)) as bigint) as n_cells
 from r2 group by encounter_id
 """
 
