@@ -159,22 +159,27 @@ def index_blocks(index: DataFrame, block_size: int = BLOCK_SIZE, payload: str |
     return blocks, per_encounter
 
 
-def nearest(requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest(
+    requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE, zero_query_matches: bool = False
+) -> DataFrame:
     """The ``k`` nearest index vectors of the request's own encounter by cosine distance.
 
     ``requests`` has ``request_id``, ``encounter_id`` and ``embedding``; ``index`` has
     ``vec_id``, ``encounter_id`` and ``embedding``. Distance is 1 minus cosine similarity in
     double; ranking uses the distance rounded to 6 decimals, ties by smaller ``vec_id``.
-    A zero or null question vector has no candidates.
+    A null question vector has no candidates; a zero one has none either, unless
+    ``zero_query_matches``, where it is at distance 1 from every candidate (a question with
+    no words still gets its encounter's documents).
 
     Each request is fanned out over its encounter's block numbers and joined to the blocks
     on (encounter, block), so the blocks of a large encounter are scored in separate tasks.
     """
     blocks, per_encounter = index_blocks(index, block_size)
+    q = requests.where(F.col("embedding").isNotNull()).withColumn("_qnorm", _norm(F.col("embedding")))
+    if zero_query_matches:
+        q = q.withColumn("_qnorm", F.when(F.col("_qnorm") > 0, F.col("_qnorm")).otherwise(F.lit(1.0)))
     q = (
-        requests.where(F.col("embedding").isNotNull())
-        .withColumn("_qnorm", _norm(F.col("embedding")))
-        .where(F.col("_qnorm") > 0)
+        q.where(F.col("_qnorm") > 0)
         .select("request_id", "encounter_id", F.col("embedding").alias("_q"), "_qnorm")
         .join(per_encounter, "encounter_id")
         .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))

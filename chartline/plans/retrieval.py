@@ -278,7 +278,12 @@ def answer_questions(
     distinct_valid = checked.where(F.col("status") == "valid").dropDuplicates(["request_id"])
     q_emb = rt.embed(distinct_valid.select("request_id", "encounter_id", "question"), "question", embedder=embedder)
     idx = index.select(F.col("doc_id").alias("vec_id"), "encounter_id", "embedding", "document")
-    hits = rt.nearest(q_emb.select("request_id", "encounter_id", "embedding"), idx.select("vec_id", "encounter_id", "embedding"), k=k)
+    hits = rt.nearest(
+        q_emb.select("request_id", "encounter_id", "embedding"),
+        idx.select("vec_id", "encounter_id", "embedding"),
+        k=k,
+        zero_query_matches=True,
+    )
     hits = hits.join(idx.select("vec_id", "document"), "vec_id")
     ctx = rt.build_context(distinct_valid.select("request_id", "encounter_id", "question"), hits, text_col="document")
     msgs = rt.build_messages(ctx.where(F.col("context").isNotNull()))
