@@ -144,3 +144,20 @@ def test_stream_answers_resume_without_repeating_calls(spark, sf0001):
     sent = open(calls).read().splitlines() if os.path.exists(calls) else []
     answered = [r for r in final if r.status in ("answered", "error")]
     assert len(sent) == len({r.request_id for r in answered})
+
+
+def test_wall_clock_arithmetic_ignores_session_zone(spark):
+    from chartline.functions.times import hours_between, instant_to_ntz, ntz_to_instant
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up wall-clock values around a daylight-saving change of the session zone.
+        df = spark.createDataFrame([("2024-03-10 02:30:00", "2024-03-11 02:30:00")], "a string, b string").select(
+            F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+        )
+        r = df.select(hours_between(F.col("a"), F.col("b")).alias("h"), instant_to_ntz(ntz_to_instant(F.col("a"))).alias("rt")).collect()[0]
+        assert r.h == 24.0
+        assert r.rt == dt.datetime(2024, 3, 10, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
