@@ -131,27 +131,38 @@ def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] =
     match that does not parse keeps a null ``ts``; ``precision`` is the pattern's.
     """
     df = spread(df)
-    scans, mentions = _mention_columns(text_col, tuple(years))
-    tmp = [name for name, _ in scans]
-    scanned = df.withColumn("_lower", F.lower(F.col(text_col))).select("*", *[c.alias(name) for name, c in scans])
+    matches, gaps, mentions = _mention_columns(text_col, tuple(years))
+    tmp = [name for name, _ in matches] + [name for name, _ in gaps]
+    scanned = (
+        df.withColumn("_lower", F.lower(F.col(text_col)))
+        .select("*", *[c.alias(name) for name, c in matches])
+        .select("*", *[c.alias(name) for name, c in gaps])
+    )
     return scanned.withColumn(out, mentions).drop("_lower", *tmp)
 
 
 @per_context
-def _mention_columns(text_col: str, years: tuple[int, ...]) -> tuple[list[tuple[str, Column]], Column]:
-    """The scan columns (matches and gaps per pattern) and the mentions expression over them."""
+def _mention_columns(text_col: str, years: tuple[int, ...]) -> tuple[list, list, Column]:
+    """Per pattern, its matches and the gaps between them, and the mentions built from both.
+
+    A pattern is scanned only where the text holds its literals, and the gaps (a second
+    pass of the same regex) are only computed where the pattern matched at all.
+    """
     patterns = build_patterns(years)
     text = F.col(text_col)
     lower = F.col("_lower")
     none = F.array().cast("array<string>")
-    scans = []
-    for p in patterns:
-        scans.append((f"_m{p.pattern_id}", F.when(may_match(lower, p), F.regexp_extract_all(text, F.lit(p.scan), 0)).otherwise(none)))
-    for p in patterns:
-        scans.append((f"_g{p.pattern_id}", F.when(may_match(lower, p), F.split(text, p.scan, -1)).otherwise(none)))
+    matches = [
+        (f"_m{p.pattern_id}", F.when(may_match(lower, p), F.regexp_extract_all(text, F.lit(p.scan), 0)).otherwise(none))
+        for p in patterns
+    ]
+    gaps = [
+        (f"_g{p.pattern_id}", F.when(F.size(F.col(f"_m{p.pattern_id}")) > 0, F.split(text, p.scan, -1)).otherwise(none))
+        for p in patterns
+    ]
     per_pattern = [_pattern_mentions(F.col(f"_m{p.pattern_id}"), F.col(f"_g{p.pattern_id}"), p) for p in patterns]
     mentions = F.when(text.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(*per_pattern))
-    return scans, mentions
+    return matches, gaps, mentions
 
 
 def parsed_mentions(mentions: Column) -> Column:

@@ -54,7 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
             )
         configured = tempfile.mkdtemp(prefix="chartline-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -69,6 +68,17 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/chartline-output"
 
 
+def shared_root_is_set(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for checkpoints or outputs."""
+    sc = spark.sparkContext
+    return bool(
+        spark.conf.get(OUTPUT_CONF, None)
+        or sc.getCheckpointDir()
+        or spark.conf.get(CHECKPOINT_CONF, None)
+        or sc.getConf().get(CHECKPOINT_CONF, None)
+    )
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job; jobs never reuse or delete another run's folder."""
     return f"{output_root(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
