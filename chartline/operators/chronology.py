@@ -4,8 +4,9 @@ All per-document work runs inside the document's own row. The seventeen patterns
 text, each match is parsed, overlapping matches are merged, time-only mentions borrow a date
 from their neighbours and the text is cut at the mentions, all with Spark SQL array
 functions. A document never leaves its partition until the final ordering, so the plan is a
-single map stage followed by one range exchange for the global sort, and no document text is
-ever shuffled on its own.
+single map stage followed by one range exchange for the global sort (an input scanned in
+fewer splits than there are cores is first spread round-robin), and mention rows never carry
+the document text.
 
 Input documents have ``document_id``, ``mrn``, ``encounter_id`` and ``content`` (an array of
 text pieces); ``created_at`` and other columns are carried along when present. A document's
@@ -38,12 +39,6 @@ STATUS_DECODE_ERROR = "decode_error"
 MENTION_TYPE = (
     "array<struct<start:int,end:int,pattern_id:int,raw:string,ts:timestamp_ntz,precision:string>>"
 )
-MERGED_TYPE = (
-    "array<struct<start:int,end:int,ts:timestamp_ntz,precision:string,pattern_id:int,n_merged:int>>"
-)
-CARRIED_TYPE = (
-    "array<struct<start:int,end:int,ts:timestamp_ntz,precision:string,pattern_id:int,carried:boolean>>"
-)
 SEGMENT_TYPE = "array<struct<segment_no:int,timestamp:timestamp_ntz,content:string>>"
 
 CHRONOLOGY_COLUMNS = ["row_no", "document_id", "mrn", "encounter_id", "timestamp", "content", "segment_no", "status"]
