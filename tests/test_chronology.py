@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chartline.operators import chronology as C
 from chartline.plans import chronology as jobs

@@ -3,7 +3,6 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chartline.operators import retrieval as rt
 from chartline.plans import retrieval as qa

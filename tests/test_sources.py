@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from chartline.functions.listlit import LIST_LITERAL
 from chartline.operators import chronology as C
