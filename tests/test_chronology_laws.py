@@ -54,3 +54,38 @@ def test_coverage_rounds_halves_to_even_and_handles_empty(spark):
     assert [tuple(x) for x in empty] == [(0, 0, 0, None, None)]
     rng = rollups.timestamp_range(df.where("false")).collect()
     assert [tuple(x) for x in rng] == [(None, None)]
+
+
+def test_late_documents_match_brute_force(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/encounter_docs.parquet").collect()
+    expected = Counter()
+    seen = set()
+    for r in docs:
+        key = (r.document_id, r.mrn, r.encounter_id, r.doc_type, r.author, repr(r.content), r.created_at, r.source_system)
+        if key in seen:
+            continue
+        seen.add(key)
+        rows = ref.chronology([r.asDict()])
+        times = [t for _, _, _, t, _, _, _ in rows if t is not None]
+        if not times:
+            continue
+        event = max(times)
+        lag = (r.created_at - event).total_seconds() / 3600.0
+        if lag > 7 * 24:
+            expected[(r.document_id, r.encounter_id, r.source_system, event, r.created_at, round(lag, 6))] += 1
+    got = Counter(
+        (x.document_id, x.encounter_id, x.source_system, x.event_time, x.created_at, round(x.lag_hours, 6))
+        for x in jobs.late_documents_job(spark, sf001).collect()
+    )
+    assert got == expected
+
+
+def test_doc_type_case_does_not_matter(spark, sf001):
+    from chartline.operators import rollups
+
+    docs = spark.read.parquet(f"{sf001}/encounter_docs.parquet")
+    keep = ("document_id", "mrn", "encounter_id", "doc_type")
+    plain = rollups.coverage_by_doc_type(jobs.chronology_of(docs, keep=keep)).collect()
+    shouted = rollups.coverage_by_doc_type(jobs.chronology_of(docs.withColumn("doc_type", F.upper("doc_type")), keep=keep)).collect()
+    assert sorted(tuple(r) for r in plain) == sorted(tuple(r) for r in shouted)
+    assert all(r.doc_type == r.doc_type.lower().strip() for r in plain)
