@@ -61,6 +61,7 @@ def _decode_token(token: Column) -> Column:
 
 
 def is_bracketed(content: Column) -> Column:
+    """True when the content starts with '[' and ends with ']' (no trimming)."""
     return content.startswith("[") & content.endswith("]")
 
 

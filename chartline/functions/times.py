@@ -23,10 +23,12 @@ def ntz_micros(c: Column) -> Column:
 
 
 def ntz_to_instant(c: Column) -> Column:
+    """The instant whose UTC digits equal the wall-clock value."""
     return F.timestamp_micros(ntz_micros(c))
 
 
 def instant_to_ntz(c: Column) -> Column:
+    """The wall-clock value with the instant's UTC digits."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 

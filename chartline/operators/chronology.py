@@ -201,21 +201,25 @@ def _rank(precision: Column) -> Column:
 
 @per_context
 def merged_of(mentions_col: str) -> Column:
+    """Merged mentions of the named mentions column (built once per application)."""
     return merge_expr(F.col(mentions_col))
 
 
 @per_context
 def carried_of(merged_col: str) -> Column:
+    """Dated merged mentions of the named column (built once per application)."""
     return carry_expr(F.col(merged_col))
 
 
 @per_context
 def segments_of(carried_col: str, text_col: str) -> Column:
+    """Segments from the named dated-mentions and text columns (built once per application)."""
     return segments_expr(F.col(carried_col), F.col(text_col))
 
 
 @per_context
 def last_mention_of(mentions_col: str, text_col: str) -> Column:
+    """The one-segment last-mention rule over the named columns (built once per application)."""
     return last_mention_expr(F.col(mentions_col), F.col(text_col))
 
 
@@ -355,6 +359,7 @@ def explode_structs(df: DataFrame, array_col: Column | str, keep: Sequence[str],
 
 
 def document_text(docs: DataFrame, content_col: str = "content", out: str = "text") -> DataFrame:
+    """Add the document's text: its non-null pieces joined with one space."""
     return docs.withColumn(out, joined_text(content_col))
 
 

@@ -218,6 +218,7 @@ def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float
 
 
 def statement_support_summary(verified: DataFrame) -> DataFrame:
+    """Per encounter: statements, supported ones, their percentage (one decimal, halves to even) and the mean best share."""
     return verified.groupBy("encounter_id").agg(
         F.count(F.lit(1)).alias("statements"),
         F.count(F.when(F.col("supported"), 1)).alias("supported"),
@@ -337,6 +338,7 @@ def assign_codes(representation: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def unmatched_terms(coded: DataFrame) -> DataFrame:
+    """Represented terms left without a code, with the encounters needing a manual code and their mentions."""
     return (
         coded.where(F.col("code").isNull())
         .groupBy("system", "term")
@@ -345,6 +347,7 @@ def unmatched_terms(coded: DataFrame) -> DataFrame:
 
 
 def principal_diagnosis_mix(coded: DataFrame) -> DataFrame:
+    """Principal diagnoses by (term, code): encounters and their share of all encounters with a principal diagnosis."""
     principal = coded.where(F.col("category") == "principal")
     total = principal.agg(F.count_distinct("encounter_id")).scalar()
     return (
@@ -493,6 +496,7 @@ def code_sheet(coded: DataFrame, header: DataFrame, evidence: DataFrame) -> Data
 
 
 def route_section(sentence: Column) -> Column:
+    """The narrative section a fact belongs to, by the first section whose cue it contains, or null."""
     lower = F.lower(sentence)
     expr = None
     for section, cues in SECTION_CUES:

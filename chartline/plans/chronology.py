@@ -158,22 +158,27 @@ def quarantine_decode_errors_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def extract_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date and time mention in each delivered document, with its pattern and code-point offsets."""
     return chron.extract_mentions(_docs(spark, data_dir))
 
 
 def normalize_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions that name a valid date or time, parsed to a timestamp with its precision."""
     return chron.normalize_mentions(_docs(spark, data_dir))
 
 
 def merge_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping parsed mentions of each distinct document merged into the most precise one."""
     return chron.merge_mentions(_docs(spark, data_dir))
 
 
 def carry_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged mentions with time-only values dated from the nearest dated mention of the document."""
     return chron.carry_date(_docs(spark, data_dir))
 
 
 def segment_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct document cut at its dated mentions into segments that concatenate back to its text."""
     return chron.segment_documents(_docs(spark, data_dir))
 
 
@@ -227,14 +232,17 @@ def chronology_from_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timestamp_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many chronology rows carry a timestamp, as counts and percentages."""
     return rollups.timestamp_coverage(chronology_of(_docs(spark, data_dir)))
 
 
 def timestamp_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest timestamp in the chronology."""
     return rollups.timestamp_range(chronology_of(_docs(spark, data_dir)))
 
 
 def coverage_by_doc_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timestamp coverage per kind of document, kinds compared without regard to case."""
     rows = chronology_of(_docs(spark, data_dir), keep=("document_id", "mrn", "encounter_id", "doc_type"))
     return rollups.coverage_by_doc_type(rows)
 
@@ -259,18 +267,22 @@ def pattern_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_by_encounter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timestamp coverage and range per encounter, to find encounters that could not be dated."""
     return rollups.coverage_by_encounter(chronology_of(_docs(spark, data_dir)))
 
 
 def daily_document_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the chronology: segments, documents, encounters and patients dated to it."""
     return rollups.daily_document_volume(chronology_of(_docs(spark, data_dir)))
 
 
 def encounter_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per encounter: dated span, documents, segments, documented days and the longest gap."""
     return rollups.encounter_span(chronology_of(_docs(spark, data_dir)))
 
 
 def patient_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient record number: encounters, documents and the dated span across encounters."""
     return rollups.patient_rollup(chronology_of(_docs(spark, data_dir)))
 
 
@@ -333,6 +345,7 @@ def validate_source_documents_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def latest_document_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current revision of every document, with its version and copy counts."""
     return quality.latest_revisions(_docs(spark, data_dir))
 
 
@@ -353,10 +366,12 @@ def approx_ingest_lag_quantiles_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_distinct_patients_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct patients and exact rows per ingest day, cheap enough for dashboards."""
     return rollups.approx_distinct_patients_daily(_docs(spark, data_dir))
 
 
 def profile_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, schema and a 200-character preview of the first document."""
     from chartline.operators.tables import profile_table
 
     return profile_table(_docs(spark, data_dir))

@@ -73,45 +73,54 @@ def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement's best supporting source sentence, the share of its words found there and a supported flag."""
     statements = read_table(spark, data_dir, "statements")
     return rp.verify_statements(statements, _facts_only(spark, data_dir))
 
 
 def statement_support_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per encounter, how many of its statements the source supports."""
     return rp.statement_support_summary(verify_statements_job(spark, data_dir))
 
 
 def represent_encounter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encounter's diagnoses and procedures from lexicon terms found in its documents."""
     return rp.represent_encounter(_facts_only(spark, data_dir), read_table(spark, data_dir, "term_lexicon"))
 
 
 def relevant_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five coding rules naming most of each encounter's terms."""
     lexicon = read_table(spark, data_dir, "term_lexicon")
     rep = rp.represent_encounter(_facts_only(spark, data_dir), lexicon)
     return rp.relevant_rules(rep, read_table(spark, data_dir, "coding_rules"), lexicon)
 
 
 def assign_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ICD codes for represented diagnoses and ACHI codes for procedures; unmatched terms keep a null code."""
     rep = represent_encounter_job(spark, data_dir)
     coded = rp.assign_codes(rep, read_table(spark, data_dir, "code_table"))
     return coded.select("encounter_id", "term", "category", "system", "code", "description")
 
 
 def unmatched_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Represented terms without a code and how many encounters need a manual code for them."""
     rep = represent_encounter_job(spark, data_dir)
     return rp.unmatched_terms(rp.assign_codes(rep, read_table(spark, data_dir, "code_table")))
 
 
 def principal_diagnosis_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of principal diagnoses across encounters, with codes and shares."""
     inputs = ReportInputs(spark, data_dir, "principal_diagnosis_mix")
     return rp.principal_diagnosis_mix(inputs.coded())
 
 
 def diagnosis_cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many encounters represent each pair of diagnoses together."""
     return rp.diagnosis_cooccurrence(represent_encounter_job(spark, data_dir))
 
 
 def extract_header_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encounter's patient header fields and admission and discharge dates from labelled text."""
     return rp.extract_header(chronology_of(read_table(spark, data_dir, DOCS)))
 
 
@@ -121,6 +130,7 @@ def _code_sheet(inputs: ReportInputs) -> DataFrame:
 
 
 def code_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each encounter's Markdown code sheet: header, then the four coded headings with evidence."""
     return _code_sheet(ReportInputs(spark, data_dir, "code_sheet"))
 
 
@@ -162,6 +172,7 @@ def _discharge_summary(inputs: ReportInputs) -> DataFrame:
 
 
 def discharge_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One discharge summary per encounter: header fields, coded problems and routed source facts."""
     return _discharge_summary(ReportInputs(spark, data_dir, "discharge_summary"))
 
 

@@ -93,18 +93,22 @@ def _notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_text_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discharge table's columns that count as searchable text, by type and name."""
     return tables.text_columns_frame(_notes(spark, data_dir))
 
 
 def text_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discharge table unpivoted into one row per non-blank text cell."""
     return tables.text_cells(_notes(spark, data_dir))
 
 
 def assemble_encounter_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One searchable document per encounter from its discharge-table cells."""
     return tables.assemble_documents(_notes(spark, data_dir))
 
 
 def list_encounters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten encounters available for questions, the total and how many are not shown."""
     return tables.list_encounters(_notes(spark, data_dir))
 
 
@@ -142,6 +146,7 @@ def embed_documents_job(spark: SparkSession, data_dir: str, embedder: Callable |
 
 
 def validate_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question request with its first validation failure, or valid."""
     q = read_table(spark, data_dir, QUESTIONS)
     return rt.validate_requests(q, _notes(spark, data_dir)).select("request_id", "encounter_id", "question", "status")
 
@@ -196,6 +201,7 @@ def _contexts_with_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The system and user chat messages for each request that has context."""
     ctx = _contexts_with_questions(spark, data_dir).where(F.col("context").isNotNull())
     return rt.build_messages(ctx).select("request_id", "messages")
 

@@ -85,6 +85,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def path_join(*parts: str) -> str:
+    """Join path parts with single slashes."""
     return "/".join(p.rstrip("/") for p in parts if p)
 
 
