@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartline.operators import reports as rp
 from chartline.plans.chronology import chronology_of
-from chartline.session import new_run_dir, path_join
+from chartline.session import new_run_dir, path_join, reports_dir
 from chartline.sources.reports import read_reports, write_reports
 from chartline.sources.tables import read_table
 
@@ -68,7 +68,7 @@ def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markdown timeline per encounter, written as one report per encounter under kind 'timeline'."""
     inputs = ReportInputs(spark, data_dir, "timeline_report")
     report = materialize(spark, rp.timeline_report(rp.daily_timeline(inputs.facts)), path_join(inputs.run_dir, "timeline"))
-    write_reports(report.select(F.lit("timeline").alias("kind"), "encounter_id", "markdown"), path_join(inputs.run_dir, "reports"))
+    write_reports(report.select(F.lit("timeline").alias("kind"), "encounter_id", "markdown"), reports_dir(spark))
     return report
 
 
@@ -160,7 +160,7 @@ def coding_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code sheet per encounter with its relevant rules, written as Markdown plus a rules summary."""
     inputs = ReportInputs(spark, data_dir, "coding_report")
     report = materialize(spark, _coding_report(inputs), path_join(inputs.run_dir, "coding"))
-    write_reports(report.select(F.lit("codes").alias("kind"), "encounter_id", "markdown"), path_join(inputs.run_dir, "reports"))
+    write_reports(report.select(F.lit("codes").alias("kind"), "encounter_id", "markdown"), reports_dir(spark))
     report.select("encounter_id", "rules", "n_codes", "n_unmatched").write.mode("overwrite").parquet(
         path_join(inputs.run_dir, "rules_summary")
     )
@@ -180,17 +180,20 @@ def discharge_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharge summary per encounter as Markdown, written under kind 'discharge'."""
     inputs = ReportInputs(spark, data_dir, "discharge_report")
     report = materialize(spark, rp.discharge_report(_discharge_summary(inputs)), path_join(inputs.run_dir, "discharge"))
-    write_reports(report.select(F.lit("discharge").alias("kind"), "encounter_id", "markdown"), path_join(inputs.run_dir, "reports"))
+    write_reports(report.select(F.lit("discharge").alias("kind"), "encounter_id", "markdown"), reports_dir(spark))
     return report
 
 
 def write_encounter_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three report kinds for every encounter, stored one file per kind and encounter
-    and returned as read back from the folder."""
+    """All three report kinds for every encounter, stored one file per kind and encounter in
+    the stable report folder (replacing earlier files of the same kind and encounter) and
+    returned as read back from it."""
     inputs = ReportInputs(spark, data_dir, "write_encounter_reports")
     timeline = rp.timeline_report(rp.daily_timeline(inputs.facts)).select(F.lit("timeline").alias("kind"), "encounter_id", "markdown")
     coding = _coding_report(inputs).select(F.lit("codes").alias("kind"), "encounter_id", "markdown")
     discharge = rp.discharge_report(_discharge_summary(inputs)).select(F.lit("discharge").alias("kind"), "encounter_id", "markdown")
-    folder = path_join(inputs.run_dir, "reports")
-    write_reports(timeline.unionByName(coding).unionByName(discharge), folder)
-    return read_reports(spark, folder)
+    reports = materialize(spark, timeline.unionByName(coding).unionByName(discharge), path_join(inputs.run_dir, "reports"))
+    folder = reports_dir(spark)
+    write_reports(reports, folder)
+    written = reports.select("kind", "encounter_id")
+    return read_reports(spark, folder).join(written, ["kind", "encounter_id"], "left_semi")

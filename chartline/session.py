@@ -79,6 +79,12 @@ def shared_root_is_set(spark: SparkSession) -> bool:
     )
 
 
+def reports_dir(spark: SparkSession) -> str:
+    """The stable report folder: one Markdown file per report kind and encounter, replaced
+    when a later run writes the same kind and encounter."""
+    return f"{output_root(spark).rstrip('/')}/encounter_reports"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job; jobs never reuse or delete another run's folder."""
     return f"{output_root(spark).rstrip('/')}/{job}/run-{uuid.uuid4().hex[:12]}"
