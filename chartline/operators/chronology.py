@@ -89,19 +89,6 @@ def _starts_from_gaps(matches: Column, gaps: Column) -> Column:
     return F.transform(matches, start)
 
 
-def _starts_by_search(matches: Column, text: Column) -> Column:
-    """Start of each match of a pattern without look-around: the first occurrence of its
-    text at or after the previous match's end. An earlier occurrence would itself have been
-    a match, so the search finds exactly where the regex matched, without a second regex pass."""
-    initial = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-
-    def step(acc: Column, raw: Column) -> Column:
-        start = (F.position(raw, text, acc["end"] + 1) - 1).cast("int")
-        return F.struct((start + F.length(raw)).cast("int").alias("end"), F.concat(acc["starts"], F.array(start)).alias("starts"))
-
-    return F.aggregate(matches, initial, step, lambda acc: acc["starts"])
-
-
 def _pattern_mentions(matches: Column, starts: Column, pattern) -> Column:
     """Struct per match of one pattern: offsets and the parsed value. ``precision`` is the
     pattern's; it counts only where ``ts`` is not null."""
@@ -151,18 +138,13 @@ def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] =
     return scanned.withColumn(out, mentions).drop("_lower", *tmp)
 
 
-def _guarded(pattern) -> bool:
-    return "(?!" in pattern.scan or "(?<!" in pattern.scan
-
-
 @per_context
 def _mention_columns(text_col: str, years: tuple[int, ...]) -> tuple[list, list, Column]:
-    """Per pattern, its matches (and, for patterns with look-around guards, the gaps between
-    them), and the mentions built from them.
+    """Per pattern, its matches and the gaps between them, and the mentions built from both.
 
-    A pattern is scanned only where the text holds its literals. Offsets of patterns without
-    look-around come from a plain text search; guarded patterns need the gaps, a second pass
-    of the same regex, computed only where the pattern matched at all.
+    A pattern is scanned only where the text holds its literals, and the gaps (a second
+    pass of the same regex, which gives the offsets) are only computed where the pattern
+    matched at all.
     """
     patterns = build_patterns(years)
     text = F.col(text_col)
@@ -175,13 +157,11 @@ def _mention_columns(text_col: str, years: tuple[int, ...]) -> tuple[list, list,
     gaps = [
         (f"_g{p.pattern_id}", F.when(F.size(F.col(f"_m{p.pattern_id}")) > 0, F.split(text, p.scan, -1)).otherwise(none))
         for p in patterns
-        if _guarded(p)
     ]
     per_pattern = []
     for p in patterns:
         m = F.col(f"_m{p.pattern_id}")
-        starts = _starts_from_gaps(m, F.col(f"_g{p.pattern_id}")) if _guarded(p) else _starts_by_search(m, text)
-        per_pattern.append(_pattern_mentions(m, starts, p))
+        per_pattern.append(_pattern_mentions(m, _starts_from_gaps(m, F.col(f"_g{p.pattern_id}")), p))
     mentions = F.when(text.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(*per_pattern))
     return matches, gaps, mentions
 
