@@ -137,3 +137,19 @@ def test_wordless_question_still_gets_its_encounter_document(spark):
     lenient = {(r.request_id, r.vec_id) for r in rt.nearest(reqs, index, zero_query_matches=True).collect()}
     assert strict == {1}
     assert lenient == {(1, "doc_E1"), (2, "doc_E1")}
+
+
+def test_search_segments_answers_from_own_encounter(spark, sf0001):
+    out = qa.search_segments_job(spark, sf0001).collect()
+    assert len(out) == spark.read.parquet(f"{sf0001}/questions.parquet").count()
+    docs = spark.read.parquet(f"{sf0001}/encounter_docs.parquet").collect()
+    text_by_enc = {}
+    for d in docs:
+        if d.encounter_id is not None and d.content is not None:
+            text_by_enc.setdefault(d.encounter_id, []).append(" ".join(p for p in d.content if p is not None))
+    for r in out:
+        if r.status in ("answered", "error"):
+            parts = r.context.split("\n")
+            assert 1 <= len(parts) <= 3
+            for part in parts:
+                assert any(part in t for t in text_by_enc[r.encounter_id])
