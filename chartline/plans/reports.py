@@ -7,7 +7,7 @@ computation and a lost executor never forces the text pipeline to run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.operators import reports as rp
@@ -197,3 +197,39 @@ def write_encounter_reports_job(spark: SparkSession, data_dir: str) -> DataFrame
     write_reports(reports, folder)
     written = reports.select("kind", "encounter_id")
     return read_reports(spark, folder).join(written, ["kind", "encounter_id"], "left_semi")
+
+
+def encounter_readmissions_job(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """Encounters of a patient admitted within ``window_days`` of the discharge of that
+    patient's previous encounter, from the admission and discharge dates in the documents.
+
+    The patient is the encounter's record number in the source rows; encounters are ordered
+    per patient by admission date (a window per patient, whose size is the patient's number
+    of encounters). One row per encounter with a dated admission and an earlier encounter.
+    """
+    docs = read_table(spark, data_dir, DOCS)
+    header = rp.extract_header(chronology_of(docs))
+    patients = docs.where(F.col("encounter_id").isNotNull() & F.col("mrn").isNotNull()).groupBy("encounter_id").agg(
+        F.min("mrn").alias("mrn")
+    )
+
+    def as_date(c: str):
+        return F.to_date(F.try_to_timestamp(F.col(c), F.lit("yyyy/M/d")))
+
+    dated = header.drop("mrn").join(patients, "encounter_id").select(
+        "mrn", "encounter_id", as_date("admission_date").alias("admission"), as_date("discharge_date").alias("discharge")
+    ).where(F.col("admission").isNotNull())
+    w = Window.partitionBy("mrn").orderBy("admission", "encounter_id")
+    prior = dated.withColumn("previous_encounter_id", F.lag("encounter_id").over(w)).withColumn(
+        "previous_discharge", F.lag("discharge").over(w)
+    )
+    gap = F.datediff(F.col("admission"), F.col("previous_discharge"))
+    return prior.where(F.col("previous_encounter_id").isNotNull()).select(
+        "mrn",
+        "encounter_id",
+        F.col("admission").alias("admission_date"),
+        "previous_encounter_id",
+        F.col("previous_discharge").alias("previous_discharge_date"),
+        gap.alias("days_since_discharge"),
+        (gap.isNotNull() & (gap >= 0) & (gap <= window_days)).alias("readmission"),
+    )
