@@ -29,7 +29,8 @@ from chartline.llm.tables import saved
 from chartline.sources.tables import read_table
 
 GRAM = 32
-GROUP_SEGMENTS = 4096
+#: A segment has under two windows' length, so one suffix array holds so many.
+GROUP_SEGMENTS = MOST_SYMBOLS // 200
 _CHUNK = 1 << 20
 _HELD = 1 << 20
 _NO_ID = -(1 << 63)
@@ -221,7 +222,7 @@ def without_repeats(docs: DataFrame, length: int = 100, doc_id: str = "doc_id",
     """
     at = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
     docs = docs.select(at.alias("at"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = docs.mapInArrow(_segment_rows(length), _SEGMENT)
+    rows = docs.mapInArrow(_segment_rows(length), _SEGMENT).repartition("gram")
     by_gram = Window.partitionBy("gram")
     order = F.dense_rank().over(Window.partitionBy("gram", "content").orderBy("at", "place"))
     marks = rows.withColumn("copied", F.col("copied") | (order > 1))
