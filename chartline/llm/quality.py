@@ -112,7 +112,7 @@ def _strength(groups: DataFrame, mean: str) -> Column:
 
 
 def judged_documents(
-    docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang", threshold: float = 0.5
+    docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang", threshold: float = 0.5, row_id: str = "doc_id"
 ) -> DataFrame:
     """How likely each document is worth keeping: ``(doc_id, p_text, p_site, p_path, p_keep, keep)``.
 
@@ -120,11 +120,13 @@ def judged_documents(
     ``p_site`` and ``p_path`` are the shrunk means of the document's site and of its path in it,
     and ``p_keep`` joins all three. ``keep`` is whether it reaches ``threshold``.
 
+    Labels join by ``doc_id``; the result names rows by the column ``row_id``.
     ``site`` and ``path`` name columns of ``docs``; nulls form a group of their own. Null and
     empty texts have ``p_text`` 0. Repeated rows are judged alike.
     """
-    docs = docs.select("doc_id", "text", F.col(site).cast("string").alias("site"), F.col(path).cast("string").alias("path"))
     models = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+    names = ((site, "site"), (path, "path"))
+    docs = docs.select(F.col(row_id).alias("doc_id"), "text", *(F.col(a).cast("string").alias(b) for a, b in names))
     kind = docs.schema["doc_id"].dataType.simpleString()
     judged = saved(docs.mapInArrow(_judge(models), f"doc_id {kind}, site string, path string, p_text double"), "quality")
     judged = judged.withColumns({"site": F.coalesce("site", F.lit("")), "path": F.coalesce("path", F.lit(""))})
