@@ -3,7 +3,8 @@
 Exports write a document's pieces as a list literal. Content that starts with ``[`` and
 ends with ``]`` must be such a literal: quoted strings (single or double quotes) or bare
 numbers, separated by commas and optional whitespace, with an optional trailing comma.
-Quoted strings with no comma between them are separate elements. Inside quotes the escapes
+Quoted strings with no comma between them are separate elements. Neighbouring ``\\uHHHH`` are
+decoded together; half a character alone becomes U+FFFD. Inside quotes the escapes
 ``\\n \\t \\r \\' \\" \\\\ \\xHH \\uHHHH`` are decoded and a backslash before any other
 character stays. A bracketed content that is not such a literal (for example
 ``[scan failed ...]`` or a raw line break inside quotes) does not decode. Any other content
@@ -22,11 +23,15 @@ from pyspark.sql import functions as F
 _DQ = r'"[^"\\\r\n]*+(?:\\[^\r\n][^"\\\r\n]*+)*+"'
 _SQ = r"'[^'\\\r\n]*+(?:\\[^\r\n][^'\\\r\n]*+)*+'"
 _NUM = r"[-+]?[0-9]+(?:\.[0-9]+)?"
-_TOKEN = rf"(?:{_DQ}|{_SQ}|{_NUM})"
 _WS = r"[ \t\n\x0B\f\r]"
-LIST_LITERAL = rf"\A\[{_WS}*+(?:{_TOKEN}(?:{_WS}*+,?{_WS}*+{_TOKEN})*+(?:{_WS}*+,)?)?{_WS}*+\]\z"
+_ITEM = rf"(?:(?:{_DQ}|{_SQ})(?:{_WS}*+(?:{_DQ}|{_SQ}))*+|{_NUM})"
+LIST_LITERAL = rf"\A\[{_WS}*+(?:{_ITEM}(?:{_WS}*+,{_WS}*+{_ITEM})*+(?:{_WS}*+,)?)?{_WS}*+\]\z"
 TOKEN = rf"{_DQ}|{_SQ}|{_NUM}"
-ESCAPE_PIECE = r"\\x[0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\[nrt'\"\\]|\\|[^\\]+"
+ESCAPE_PIECE = r"\\x[0-9a-fA-F]{2}|(?:\\u[0-9a-fA-F]{4})+|\\[nrt'\"\\]|\\|[^\\]+"
+
+# Half of a character beyond the basic plane, without its other half.
+_HIGH, _LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_LONE_HALF = rf"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
 
 DECODE_OK = "ok"
 DECODE_ERROR = "decode_error"
@@ -45,8 +50,8 @@ def _decode_piece(piece: Column) -> Column:
             F.decode(F.unhex(F.concat(F.lit("00"), F.substring(piece, 3, 2))), "UTF-16BE"),
         )
         .when(
-            piece.startswith("\\u") & (F.length(piece) == 6),
-            F.decode(F.unhex(F.substring(piece, 3, 4)), "UTF-16BE"),
+            piece.rlike(r"^\\u[0-9a-fA-F]{4}"),
+            F.decode(F.unhex(F.replace(F.regexp_replace(piece, _LONE_HALF, r"\\ufffd"), F.lit("\\u"), F.lit(""))), "UTF-16BE"),
         )
         .otherwise(piece)
     )

@@ -44,8 +44,3 @@ def sentences(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     parts = F.split(col, rf"(?<=[.!?]){WHITESPACE_CLASS}+", -1)
     return F.filter(F.transform(parts, lambda s: strip_ws(s)), lambda s: F.length(s) > 0)
-
-
-def bounded_term_regex(term_col: Column) -> Column:
-    """Regex that finds a lower-case term bounded by non-letter-digit characters or the ends."""
-    return F.concat(F.lit(r"(?<![\p{L}\p{Nd}])\Q"), term_col, F.lit(r"\E(?![\p{L}\p{Nd}])"))

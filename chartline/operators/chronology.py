@@ -4,9 +4,8 @@ All per-document work runs inside the document's own row. The seventeen patterns
 text, each match is parsed, overlapping matches are merged, time-only mentions borrow a date
 from their neighbours and the text is cut at the mentions, all with Spark SQL array
 functions. A document never leaves its partition until the final ordering, so the plan is a
-single map stage followed by one range exchange for the global sort (an input scanned in
-fewer splits than there are cores is first spread round-robin), and mention rows never carry
-the document text.
+single map stage followed by one range exchange for the global sort, and mention rows never
+carry the document text.
 
 Input documents have ``document_id``, ``mrn``, ``encounter_id`` and ``content`` (an array of
 text pieces); ``created_at`` and other columns are carried along when present. A document's
@@ -106,19 +105,14 @@ def _pattern_mentions(matches: Column, starts: Column, pattern) -> Column:
     )
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a batch input over as many partitions as ``spark.chartline.input.partitions`` says.
 
-    The text work is CPU-bound per row, so a scan that yields a handful of splits (a small
-    table in few files) would leave cores idle. Large inputs already scan in many splits
-    and pass through untouched; streaming inputs are left as they arrive.
+    Unset by default. It helps where a small table in few files would leave cores idle, as the
+    text work is CPU-bound per row.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.chartline.input.partitions", None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df
 
 
 def with_mentions(df: DataFrame, text_col: str = "text", years: Sequence[int] = DEFAULT_YEARS, out: str = "mentions") -> DataFrame:

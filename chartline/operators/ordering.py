@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,24 +19,28 @@ _PART = "_chartline_part"
 _POS = "_chartline_pos"
 
 
-def number_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], name: str, work_dir: str) -> DataFrame:
+def number_rows(
+    spark: SparkSession, df: DataFrame, order: Sequence[Column], name: str, work_dir: str, range_keys: int = 3
+) -> DataFrame:
     """Return ``df`` with ``name`` = 1-based position in ``order`` over the whole table.
 
-    The input is persisted (memory, then disk) for the duration of the sort: the range
-    partitioner samples it before the sort reads it, and the input is usually expensive.
+    Rows are dealt to partitions by the first ``range_keys`` columns of ``order`` alone, since
+    Spark samples those to the driver; each partition is then sorted by all. The input is
+    written first, as sampling and sorting both read it and it is usually expensive.
     """
     staged_path = work_dir.rstrip("/") + "/ordered"
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            kept.orderBy(*order)
-            .withColumn(_PART, F.spark_partition_id())
-            .withColumn(_POS, F.monotonically_increasing_id())
-            .write.mode("overwrite")
-            .parquet(staged_path)
-        )
-    finally:
-        kept.unpersist()
+    rows_path = work_dir.rstrip("/") + "/rows"
+    df.write.mode("overwrite").parquet(rows_path)
+    (
+        spark.read.schema(df.schema)
+        .parquet(rows_path)
+        .repartitionByRange(*order[:range_keys])
+        .sortWithinPartitions(*order)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+        .write.mode("overwrite")
+        .parquet(staged_path)
+    )
     staged = spark.read.parquet(staged_path)
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,8 @@ for a human coder.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -180,9 +182,11 @@ def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float
 
     Sentences repeated within an encounter are scored once (at their first place). Scores
     come from an equi-join on (encounter, token) between statement tokens and sentence
-    tokens, counted per (statement, sentence); only pairs sharing a word are formed.
+    tokens, counted per (statement, sentence); only pairs sharing a word are formed. A
+    statement that shares no word gets the encounter's earliest sentence, with share 0.
     """
     day_rank = F.struct(F.col("day").isNull(), F.col("day"))
+    facts = facts.join(statements.select("encounter_id").distinct(), "encounter_id", "left_semi")
     sources = facts.groupBy("encounter_id", "sentence").agg(
         F.min(F.struct(day_rank.alias("d"), F.col("order").alias("o"), F.col("document_id").alias("doc"))).alias("_first")
     )
@@ -205,8 +209,13 @@ def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float
     best = scored.groupBy("statement_id").agg(
         F.min(F.struct((-F.col("share")).alias("neg"), F.col("_first").alias("first"), F.col("sentence").alias("sentence"))).alias("_best")
     )
-    out = statements.select("statement_id", "encounter_id").join(best, "statement_id", "left")
-    best_share = F.coalesce(-F.col("_best")["neg"], F.lit(0.0))
+    opening = sources.groupBy("encounter_id").agg(
+        F.min(F.struct(F.lit(-0.0).alias("neg"), F.col("_first").alias("first"), "sentence")).alias("_opening")
+    )
+    worded = stmt.select("statement_id", "encounter_id", (F.size("_tokens") > 0).alias("_worded"))
+    out = worded.join(best, "statement_id", "left").join(opening, "encounter_id", "left")
+    out = out.withColumn("_best", F.coalesce("_best", F.when(F.col("_worded"), F.col("_opening"))))
+    best_share = F.coalesce(F.abs(F.col("_best")["neg"]), F.lit(0.0))
     return out.select(
         "statement_id",
         "encounter_id",
@@ -392,28 +401,29 @@ def _label_regex(label: str) -> str:
     others = "|".join(lbl.replace(" ", r"\s+") for _, lbl in HEADER_LABELS)
     lbl = label.replace(" ", r"\s+")
     return (
-        rf"(?i)(?<![\p{{L}}\p{{Nd}}]){lbl}{WHITESPACE_CLASS}*:{WHITESPACE_CLASS}*"
+        rf"(?i)(?<![\p{{L}}\p{{Nd}}]){lbl}{WHITESPACE_CLASS}*:(?:(?![\r\n]){WHITESPACE_CLASS})*+"
+        rf"(?!;|\r|\n|\.{WHITESPACE_CLASS}|\.?$|(?:{others}){WHITESPACE_CLASS}*:)"
         rf"(.*?)(?=;|\n|\r|\.{WHITESPACE_CLASS}|(?<![\p{{L}}\p{{Nd}}])(?:{others}){WHITESPACE_CLASS}*:|$)"
     )
 
 
 def header_values(chron: DataFrame) -> DataFrame:
-    """Per chronology row, the first value of each header label in its content."""
+    """Per chronology row, the first non-empty value of each header label in its content."""
     rows = chron.where(F.col("encounter_id").isNotNull() & F.col("content").isNotNull())
     cols = []
     for field, label in HEADER_LABELS:
         raw = F.regexp_extract(F.col("content"), _label_regex(label), 1)
         value = F.regexp_replace(strip_ws(raw), r"\.$", "")
         cols.append(F.when(F.length(value) > 0, value).alias(field))
-    return rows.select("encounter_id", "document_id", "timestamp", "segment_no", *cols)
+    return rows.select("encounter_id", "document_id", "timestamp", "segment_no", "content", *cols)
 
 
 def extract_header(chron: DataFrame) -> DataFrame:
     """Patient header fields per encounter: the earliest row's value wins, except the
     discharge date, where the latest dated row wins."""
     vals = header_values(chron)
-    earliest = F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("document_id"), F.col("segment_no"))
-    latest = F.struct(F.col("timestamp"), F.col("document_id"), F.col("segment_no"))
+    earliest = F.struct(F.col("timestamp").isNull(), F.col("timestamp"), F.col("document_id"), F.col("segment_no"), F.col("content"))
+    latest = F.struct(F.col("timestamp"), F.col("document_id"), F.col("segment_no"), F.col("content"))
     aggs = []
     for field, _ in HEADER_LABELS:
         first = F.min_by(F.col(field), F.when(F.col(field).isNotNull(), earliest))
@@ -496,13 +506,12 @@ def code_sheet(coded: DataFrame, header: DataFrame, evidence: DataFrame) -> Data
 
 
 def route_section(sentence: Column) -> Column:
-    """The narrative section a fact belongs to, by the first section whose cue it contains, or null."""
+    """The narrative section a fact belongs to, by the first section whose cue it has as whole words, or null."""
     lower = F.lower(sentence)
     expr = None
     for section, cues in SECTION_CUES:
-        cond = F.lit(False)
-        for cue in cues:
-            cond = cond | F.contains(lower, F.lit(cue))
+        words = "|".join(re.escape(cue.strip()) for cue in cues)
+        cond = lower.rlike(rf"(?<!\p{{L}})(?:{words})(?![\p{{L}}\p{{Nd}}])")
         expr = F.when(cond, F.lit(section)) if expr is None else expr.when(cond, F.lit(section))
     return expr
 

@@ -305,8 +305,7 @@ def encounter_chronology_lookup_job(spark: SparkSession, data_dir: str, encounte
 
 def scan_documents_checked_job(spark: SparkSession, data_dir: str, required: Sequence[str] = ("document_id", "mrn", "encounter_id", "content")) -> DataFrame:
     """The whole source table, after checking required columns and that it has rows."""
-    path = f"{data_dir.rstrip('/')}/{DOCS}.parquet"
-    return scan_table(spark, path, required=required, fail_on_empty=True, table=DOCS)
+    return scan_table(spark, read_table(spark, data_dir, DOCS), required=required, fail_on_empty=True, table=DOCS)
 
 
 def extract_encounter_csv_job(spark: SparkSession, data_dir: str, encounter_ids: Sequence[str] = DEFAULT_EXTRACT_IDS) -> DataFrame:

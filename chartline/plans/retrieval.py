@@ -114,7 +114,7 @@ def list_encounters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_index(spark: SparkSession, data_dir: str, embedder: Callable | None = None) -> DataFrame:
     """Per-encounter documents of the discharge table with their embeddings (not written)."""
-    notes = scan_table(spark, path_join(data_dir, f"{NOTES}.parquet"), required=[KEY], fail_on_empty=True, table=NOTES)
+    notes = scan_table(spark, read_table(spark, data_dir, NOTES), required=[KEY], fail_on_empty=True, table=NOTES)
     docs = tables.assemble_documents(notes)
     return rt.embed(docs, "document", embedder=embedder).select("doc_id", "encounter_id", "document", "embedding")
 
@@ -292,6 +292,10 @@ def answer_questions(
     )
     hits = hits.join(idx.select("vec_id", "document"), "vec_id")
     ctx = rt.build_context(distinct_valid.select("request_id", "encounter_id", "question"), hits, text_col="document")
+    # Written before its two uses, so each question is embedded once.
+    context_path = path_join(new_run_dir(spark, "answer_context"), "context")
+    ctx.write.parquet(context_path)
+    ctx = spark.read.parquet(context_path)
     msgs = rt.build_messages(ctx.where(F.col("context").isNotNull()))
     if answered is not None:
         msgs = msgs.join(answered.select("request_id").distinct(), "request_id", "left_anti")

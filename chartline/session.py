@@ -68,17 +68,6 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/chartline-output"
 
 
-def shared_root_is_set(spark: SparkSession) -> bool:
-    """Whether the session names a shared folder for checkpoints or outputs."""
-    sc = spark.sparkContext
-    return bool(
-        spark.conf.get(OUTPUT_CONF, None)
-        or sc.getCheckpointDir()
-        or spark.conf.get(CHECKPOINT_CONF, None)
-        or sc.getConf().get(CHECKPOINT_CONF, None)
-    )
-
-
 def reports_dir(spark: SparkSession) -> str:
     """The stable report folder: one Markdown file per report kind and encounter, replaced
     when a later run writes the same kind and encounter."""
