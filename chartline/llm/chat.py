@@ -56,6 +56,7 @@ def _digests(template: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         render, rows = compile_template(template, {"escape": escape}), []
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
         for conv_id, messages in groupby(_messages(batches), key=lambda m: m[0]):
             turns, loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted = 0
@@ -65,10 +66,10 @@ def _digests(template: str):
                 n_turns, loss_chars, formatted = n_turns + 1, loss_chars + len(trained), formatted + size
             rows.append((conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted))
             if len(rows) == 4096:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return run
 
@@ -84,7 +85,7 @@ def _formatted(template: str):
                     spans.append({"start": size, "end": size + len(part)})
                 size += len(part)
             spans = pa.array([spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-            yield pa.RecordBatch.from_arrays([pa.array([conv_id]), pa.array(["".join(text)]), spans], ["conv_id", "formatted", "trained"])
+            yield pa.RecordBatch.from_arrays([pa.array([conv_id], pa.int64()), pa.array(["".join(text)]), spans], ["conv_id", "formatted", "trained"])
 
     return run
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from chartline.llm.flat import pieces, shingles, unique_by_text
 from chartline.sources.tables import read_table
@@ -82,17 +83,18 @@ def contained_items(
     cut = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     id_type, item_type = docs.schema[doc_id].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, item_id {item_type}, item_shingles bigint, shared bigint, containment double"
+    kind = to_arrow_type(items.schema["item_id"].dataType)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = None
     for k in range(blocks):
         rows = cut.where(F.col("block") == k).select("item_id", "text").collect()
         block = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
-        part = source.mapInArrow(_search(block, containment), schema)
+        part = source.mapInArrow(_search(block, containment, kind), schema)
         found = part if found is None else found.unionAll(part)
     return found
 
 
-def _search(block, containment: float):
+def _search(block, containment: float, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = ItemBlock(*block.value, containment)
         if not len(held.probes):
@@ -102,7 +104,7 @@ def _search(block, containment: float):
             docs, items, shared = held.matches(*shingles(batch.column("text")))
             if len(docs):
                 size = held.size[items]
-                ids = pa.array([held.ids[i] for i in items])
+                ids = pa.array([held.ids[i] for i in items], kind)
                 columns = [batch.column("doc_id").take(pa.array(docs)), ids, pa.array(size), pa.array(shared), pa.array(shared / size)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 

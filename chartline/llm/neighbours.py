@@ -157,6 +157,7 @@ def _search(k: int):
                 queries = np.array([q["vector"] for q in row["queries"]], np.float64)
                 starts = np.frombuffer(row["starts"], np.int32)
                 found, gaps = beam_search(points.astype(np.float32), edges, starts, queries.astype(np.float32), max(QUERY_BEAM, 4 * k))
+                found = np.minimum(found, len(points) - 1)
                 exact = np.sqrt(((points[found] - queries[:, None, :]) ** 2).sum(2))
                 exact[gaps == np.inf] = np.inf
                 rows = []
