@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartline.llm.flat import pieces
+from chartline.llm.tables import saved
 from chartline.sources.tables import read_table
 
 #: A template subtree is on this many different pages of its host at least, and on this share.
@@ -135,11 +136,11 @@ class Page:
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
         rows = []
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+        for row, host, html in zip(*(batch.column(name).to_pylist() for name in ("row", "host", "html")), strict=True):
             page = Page(html or "")
-            rows += [(host, page.whole, subtree) for subtree in page.subtrees]
+            rows += [(row, host, page.whole, subtree) for subtree in page.subtrees]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["host", "page", "subtree"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "subtree"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +163,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Repeated rows give equal rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
-    pages = pages.select("page_id", "url", "html", host)
-    found = pages.select("host", "html").mapInArrow(_subtrees, "host string, page bigint, subtree bigint").distinct()
+    pages = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("row"))
+    schema = "row bigint, host string, page bigint, subtree bigint"
+    found = saved(pages.select("row", "host", "html").mapInArrow(_subtrees, schema), "web-pages")
     different = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counted = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counted = found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     counted = counted.join(different, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
-    template = counted.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    # Each page gets the template subtrees it has itself, so that pages are not gathered by host.
+    template = found.join(counted, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     kind = pages.schema["page_id"].dataType.simpleString()
-    rows = pages.join(template, "host", "left").select("page_id", "url", "html", "template")
+    rows = pages.join(template, "row", "left").select("page_id", "url", "html", "template")
     return rows.mapInArrow(_texts, f"page_id {kind}, url string, text string, n_chars bigint")
 
 
