@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import re
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -177,46 +175,39 @@ def timeline_report(timeline: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float = 0.8) -> DataFrame:
+def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
     """Best supporting source sentence for each statement and the share of its words found there.
 
-    Sentences repeated within an encounter are scored once (at their first place). Scores
-    come from an equi-join on (encounter, token) between statement tokens and sentence
-    tokens, counted per (statement, sentence); only pairs sharing a word are formed. A
-    statement that shares no word gets the encounter's earliest sentence, with share 0.
+    Sentences repeated within an encounter are scored once (at their first place). They are
+    packed into blocks of about ``block_size``; each statement meets the blocks of its own
+    encounter and keeps the best sentence of each, so no (statement, sentence) pair becomes a
+    row and a large encounter is scored in many tasks. Ties go to the earliest sentence, also
+    where no word is shared. ``facts`` is read twice and should be a stored table.
     """
-    day_rank = F.struct(F.col("day").isNull(), F.col("day"))
     facts = facts.join(statements.select("encounter_id").distinct(), "encounter_id", "left_semi")
-    sources = facts.groupBy("encounter_id", "sentence").agg(
-        F.min(F.struct(day_rank.alias("d"), F.col("order").alias("o"), F.col("document_id").alias("doc"))).alias("_first")
-    )
-    source_tokens = sources.select(
-        "encounter_id", "sentence", "_first", F.explode(F.array_distinct(tokens(F.col("sentence")))).alias("token")
-    )
-    stmt = statements.select("statement_id", "encounter_id", F.array_distinct(tokens(F.col("text"))).alias("_tokens"))
-    stmt_tokens = stmt.select(
-        "statement_id", "encounter_id", F.size("_tokens").alias("_n"), F.explode("_tokens").alias("token")
-    )
-    shared = stmt_tokens.join(source_tokens, ["encounter_id", "token"]).groupBy(
-        "statement_id", "_n", "sentence", "_first"
-    ).agg(F.count(F.lit(1)).alias("_hits"))
-    scored = shared.select(
-        "statement_id",
-        (F.col("_hits") / F.col("_n")).alias("share"),
-        "sentence",
-        "_first",
-    )
-    best = scored.groupBy("statement_id").agg(
-        F.min(F.struct((-F.col("share")).alias("neg"), F.col("_first").alias("first"), F.col("sentence").alias("sentence"))).alias("_best")
-    )
-    opening = sources.groupBy("encounter_id").agg(
-        F.min(F.struct(F.lit(-0.0).alias("neg"), F.col("_first").alias("first"), "sentence")).alias("_opening")
+    place = F.struct(F.struct(F.col("day").isNull(), F.col("day")).alias("d"), F.col("order").alias("o"), F.col("document_id").alias("doc"))
+    sources = facts.groupBy("encounter_id", "sentence").agg(F.min(place).alias("first"))
+    per_encounter = facts.groupBy("encounter_id").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("_blocks"))
+    blocks = (
+        sources.join(per_encounter, "encounter_id")
+        .withColumn("_block", F.pmod(F.xxhash64("sentence"), F.col("_blocks")))
+        .withColumn("words", F.array_distinct(tokens(F.col("sentence"))))
+        .groupBy("encounter_id", "_block")
+        .agg(F.collect_list(F.struct("first", "sentence", "words")).alias("_sources"))
+    )
+    stmt = statements.select("statement_id", "encounter_id", F.array_distinct(tokens(F.col("text"))).alias("_words"))
+    asked = stmt.where(F.size("_words") > 0).join(per_encounter, "encounter_id")
+    asked = asked.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
+    scores = F.transform(
+        "_sources",
+        lambda s: F.struct(
+            (-F.size(F.array_intersect(s["words"], F.col("_words")))).alias("rank"), s["first"].alias("first"), s["sentence"].alias("sentence")
+        ),
     )
-    worded = stmt.select("statement_id", "encounter_id", (F.size("_tokens") > 0).alias("_worded"))
-    out = worded.join(best, "statement_id", "left").join(opening, "encounter_id", "left")
-    out = out.withColumn("_best", F.coalesce("_best", F.when(F.col("_worded"), F.col("_opening"))))
-    best_share = F.coalesce(F.abs(F.col("_best")["neg"]), F.lit(0.0))
-    return out.select(
+    best = asked.join(blocks, ["encounter_id", "_block"]).select("statement_id", F.array_min(scores).alias("_best"))
+    best = best.groupBy("statement_id").agg(F.min("_best").alias("_best"))
+    best_share = F.coalesce(-F.col("_best")["rank"] / F.size("_words"), F.lit(0.0))
+    return stmt.join(best, "statement_id", "left").select(
         "statement_id",
         "encounter_id",
         F.col("_best")["sentence"].alias("evidence"),
@@ -248,12 +239,17 @@ def normalize_term(c: Column) -> Column:
 
 def normalize_lexicon(lexicon: DataFrame) -> DataFrame:
     """One row per normalised term with its kind: the first of diagnosis, supplemental,
-    procedure among the kinds it is listed with."""
+    procedure among the kinds it is listed with.
+
+    ``words`` is the term without outer punctuation and ``n_words`` counts its words. A term
+    without any letter or digit names nothing and is left out.
+    """
     rank = F.when(F.col("kind") == KIND_ORDER[0], 0).when(F.col("kind") == KIND_ORDER[1], 1).when(F.col("kind") == KIND_ORDER[2], 2)
     norm = lexicon.select(normalize_term(F.col("term")).alias("term"), F.lower(strip_ws(F.col("kind"))).alias("kind"))
-    norm = norm.where(F.col("term").isNotNull() & (F.col("term") != "")).withColumn("_rank", rank).where(F.col("_rank").isNotNull())
-    return norm.groupBy("term").agg(F.min_by("kind", "_rank").alias("kind")).withColumn(
-        "n_words", F.size(F.split("term", f"{NON_ALNUM}+"))
+    norm = norm.withColumn("words", F.regexp_replace("term", f"^{NON_ALNUM}+|{NON_ALNUM}+$", "")).withColumn("_rank", rank)
+    norm = norm.where((F.col("words") != "") & F.col("_rank").isNotNull())
+    return norm.groupBy("term", "words").agg(F.min_by("kind", "_rank").alias("kind")).withColumn(
+        "n_words", F.size(F.split("words", f"{NON_ALNUM}+"))
     )
 
 
@@ -264,13 +260,27 @@ def _grams(text: Column, n: int) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 
-def find_terms(df: DataFrame, text_col: str, terms: DataFrame, keep: Sequence[str], max_words: int) -> DataFrame:
-    """One row per occurrence of a lexicon term in ``text_col``, bounded by non-word
-    characters or the ends. An equi-join between the text's word n-grams and the terms."""
+def _occurrences(text: Column, term: Column) -> Column:
+    """How often ``term`` stands in ``text`` between non-word characters or the ends, overlaps included."""
+    literal = F.regexp_replace(term, r"(\p{Punct})", r"\\$1")
+    pattern = F.concat(F.lit(f"(?<!{ALNUM})(?="), literal, F.lit(f"(?!{ALNUM}))"))
+    return F.regexp_count(F.lower(text), pattern)
+
+
+def find_terms(df: DataFrame, text_col: str, terms: DataFrame) -> DataFrame:
+    """The rows of ``df`` with each lexicon term in ``text_col`` and its number of ``occurrences``.
+
+    An equi-join between the text's word runs and the terms' words finds candidates. Only a
+    key of the text takes part in it; the text is fetched for candidates alone, and the whole
+    term with its punctuation is then counted there.
+    """
+    keyed = df.withColumn("_text", F.xxhash64(text_col))
     lowered = F.lower(F.col(text_col))
-    grams = F.flatten(F.array(*[_grams(lowered, n) for n in range(1, max_words + 1)]))
-    exploded = df.select(*keep, F.explode(grams).alias("term"))
-    return exploded.join(terms.select("term", "kind"), "term")
+    grams = F.flatten(F.array(*[_grams(lowered, n) for n in range(1, max_term_words(terms) + 1)]))
+    runs = keyed.select("_text", F.explode(F.array_distinct(grams)).alias("words"))
+    found = runs.join(terms.select("words", "term", "kind"), "words").select("_text", "term", "kind").distinct()
+    hits = keyed.join(found, "_text").drop("_text")
+    return hits.withColumn("occurrences", _occurrences(F.col(text_col), F.col("term"))).where("occurrences > 0")
 
 
 def max_term_words(terms: DataFrame) -> int:
@@ -279,19 +289,23 @@ def max_term_words(terms: DataFrame) -> int:
     return int(value or 1)
 
 
-def represent_encounter(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Principal, additional and supplemental diagnoses and procedures per encounter.
+def term_hits(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Facts holding a lexicon term: encounter, term, kind, occurrences, sentence, timestamp and ``place`` in the timeline."""
+    place = F.struct(F.struct(F.col("day").isNull(), F.col("day")), F.col("order")).alias("place")
+    facts = facts.select("encounter_id", "sentence", "timestamp", place)
+    return find_terms(facts, "sentence", normalize_lexicon(lexicon))
+
+
+def represent_encounter(hits: DataFrame) -> DataFrame:
+    """Principal, additional and supplemental diagnoses and procedures per encounter, from :func:`term_hits`.
 
     mentions counts occurrences over the encounter's facts; the most-mentioned diagnosis
     is principal (ties: earliest first_seen, nulls last, then term).
     """
-    terms = normalize_lexicon(lexicon)
-    max_words = max_term_words(terms)
-    hits = find_terms(facts, "sentence", terms, ["encounter_id", "sentence", "timestamp", "order", "day"], max_words)
     per_term = hits.groupBy("encounter_id", "term", "kind").agg(
-        F.count(F.lit(1)).alias("mentions"),
+        F.sum("occurrences").alias("mentions"),
         F.min("timestamp").alias("first_seen"),
-        F.min_by("sentence", F.struct(F.struct(F.col("day").isNull(), F.col("day")), F.col("order"))).alias("evidence"),
+        F.min_by("sentence", "place").alias("evidence"),
     )
     w = Window.partitionBy("encounter_id", "kind").orderBy(
         F.col("mentions").desc(), F.col("first_seen").asc_nulls_last(), F.col("term")
@@ -308,8 +322,7 @@ def represent_encounter(facts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def rule_terms(rules: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(rule_id, term) for every lexicon term a rule names."""
-    terms = normalize_lexicon(lexicon)
-    return find_terms(rules, "text", terms, ["rule_id"], max_term_words(terms)).select("rule_id", "term").distinct()
+    return find_terms(rules.select("rule_id", "text"), "text", normalize_lexicon(lexicon)).select("rule_id", "term").distinct()
 
 
 def relevant_rules(representation: DataFrame, rules: DataFrame, lexicon: DataFrame, top_k: int = 5) -> DataFrame:
@@ -449,20 +462,15 @@ CODE_SHEET_HEADINGS = (
 )
 
 
-def term_evidence(facts: DataFrame, representation: DataFrame, lexicon: DataFrame, n: int = 2) -> DataFrame:
-    """The first ``n`` facts (timeline order) holding each represented term, joined with one space."""
-    terms = normalize_lexicon(lexicon)
-    hits = find_terms(facts, "sentence", terms, ["encounter_id", "sentence", "order", "day"], max_term_words(terms))
-    keyed = hits.select(
-        "encounter_id", "term", "sentence", F.struct(F.struct(F.col("day").isNull(), F.col("day")), F.col("order")).alias("_o")
-    ).distinct()
-    w = Window.partitionBy("encounter_id", "term").orderBy("_o")
-    top = keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+def term_evidence(hits: DataFrame, n: int = 2) -> DataFrame:
+    """The first ``n`` facts (timeline order) holding each term, joined with one space."""
+    w = Window.partitionBy("encounter_id", "term").orderBy("place")
+    top = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     return top.groupBy("encounter_id", "term").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_o", "sentence"))), lambda x: x["sentence"]), " ").alias(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_r", "sentence"))), lambda x: x["sentence"]), " ").alias(
             "evidence_text"
         )
-    ).join(representation.select("encounter_id", "term").distinct(), ["encounter_id", "term"])
+    )
 
 
 def code_sheet(coded: DataFrame, header: DataFrame, evidence: DataFrame) -> DataFrame:

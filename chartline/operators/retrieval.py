@@ -28,6 +28,8 @@ SYSTEM_TEMPLATE = (
 ERROR_PREFIX = "Error generating response: "
 
 BLOCK_SIZE = 256
+#: Where components are cut into code bits: the quartiles of a standard normal distribution.
+CODE_THRESHOLDS = (-0.67, 0.0, 0.67)
 
 
 # ---------------------------------------------------------------------------
@@ -159,33 +161,59 @@ def index_blocks(index: DataFrame, block_size: int = BLOCK_SIZE, payload: str |
     return blocks, per_encounter
 
 
-def nearest(
-    requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE, zero_query_matches: bool = False
-) -> DataFrame:
-    """The ``k`` nearest index vectors of the request's own encounter by cosine distance.
-
-    ``requests`` has ``request_id``, ``encounter_id`` and ``embedding``; ``index`` has
-    ``vec_id``, ``encounter_id`` and ``embedding``. Distance is 1 minus cosine similarity in
-    double; ranking uses the distance rounded to 6 decimals, ties by smaller ``vec_id``.
-    A null question vector has no candidates; a zero one has none either, unless
-    ``zero_query_matches``, where it is at distance 1 from every candidate (a question with
-    no words still gets its encounter's documents).
+def _codes(v: Column) -> Column:
+    """A vector in a few bits per component, packed into 64-bit integers.
 
-    Each request is fanned out over its encounter's block numbers and joined to the blocks
-    on (encounter, block), so the blocks of a large encounter are scored in separate tasks.
+    Each component is compared with fixed thresholds, in units of the vector's mean component
+    size. The number of bits in which two codes differ grows with the vectors' distance.
     """
-    blocks, per_encounter = index_blocks(index, block_size)
+
+    def packed(unit: Column, threshold: float) -> Column:
+        chunks = F.sequence(F.lit(0), F.floor((F.size(v) - 1) / 64).cast("int"))
+        return F.transform(
+            chunks,
+            lambda c: F.aggregate(
+                F.slice(v, c * 64 + 1, 64),
+                F.lit(0).cast("long"),
+                lambda bits, x: F.shiftleft(bits, 1).bitwiseOR((x.cast("double") > unit * threshold).cast("long")),
+            ),
+        )
+
+    units = F.array(_norm(v) / F.sqrt(F.size(v)))
+    return F.flatten(F.flatten(F.transform(units, lambda unit: F.array(*[packed(unit, t) for t in CODE_THRESHOLDS]))))
+
+
+def _different_bits(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, n: acc + n)
+
+
+def _search(
+    requests: DataFrame, index: DataFrame, k: int, block_size: int, zero_query_matches: bool = False, rescored: int | None = None
+) -> DataFrame:
+    """Best ``k`` per request; with ``rescored``, only that many of a block's vectors, the nearest by code, are scored."""
+    if rescored:
+        index = index.withColumn("_code", _codes(F.col("embedding")))
+    blocks, per_encounter = index_blocks(index, block_size, "_code" if rescored else None)
     q = requests.where(F.col("embedding").isNotNull()).withColumn("_qnorm", _norm(F.col("embedding")))
     if zero_query_matches:
         q = q.withColumn("_qnorm", F.when(F.col("_qnorm") > 0, F.col("_qnorm")).otherwise(F.lit(1.0)))
+    q = q.where(F.col("_qnorm") > 0).select("request_id", "encounter_id", F.col("embedding").alias("_q"), "_qnorm")
+    if rescored:
+        q = q.withColumn("_qcode", _codes(F.col("_q")))
     q = (
-        q.where(F.col("_qnorm") > 0)
-        .select("request_id", "encounter_id", F.col("embedding").alias("_q"), "_qnorm")
-        .join(per_encounter, "encounter_id")
+        q.join(per_encounter, "encounter_id")
         .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
         .drop("_blocks")
     )
     pairs = q.join(blocks, ["encounter_id", "_block"])
+    if rescored:
+        by_code = F.transform(
+            "_vectors",
+            lambda v: F.struct(
+                _different_bits(F.col("_qcode"), v["_code"]).alias("bits"), v["vec_id"].alias("vec_id"), v["embedding"].alias("embedding"), v["norm"].alias("norm")
+            ),
+        )
+        pairs = pairs.withColumn("_vectors", F.slice(F.array_sort(by_code), 1, rescored))
     distances = F.transform(
         "_vectors",
         lambda v: F.struct(
@@ -205,73 +233,32 @@ def nearest(
     )
 
 
-def _hyperplanes(dim: int, bits: int, seed: int) -> list[list[float]]:
-    import numpy as np
-
-    rng = np.random.default_rng(seed)
-    return rng.standard_normal((bits, dim)).round(6).tolist()
+def nearest(
+    requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE, zero_query_matches: bool = False
+) -> DataFrame:
+    """The ``k`` nearest index vectors of the request's own encounter by cosine distance.
 
+    ``requests`` has ``request_id``, ``encounter_id`` and ``embedding``; ``index`` has
+    ``vec_id``, ``encounter_id`` and ``embedding``. Distance is 1 minus cosine similarity in
+    double; ranking uses the distance rounded to 6 decimals, ties by smaller ``vec_id``.
+    A null question vector has no candidates; a zero one has none either, unless
+    ``zero_query_matches``, where it is at distance 1 from every candidate (a question with
+    no words still gets its encounter's documents).
 
-def approx_nearest(
-    requests: DataFrame,
-    index: DataFrame,
-    k: int = 3,
-    bits: int = 3,
-    min_bucketed: int = 64,
-    seed: int = 7,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Approximate per-encounter top-k by random-hyperplane hashing with multi-probe.
-
-    Vectors of encounters with at least ``min_bucketed`` candidates are hashed into
-    ``2**bits`` buckets by the signs of their projections on fixed random hyperplanes; a
-    request scores only its own bucket and the buckets one bit away. Small encounters, and
-    requests whose probes find fewer than ``min(k, candidates)`` vectors, are searched
-    exactly, so every request with candidates gets its full count of hits. Distances of
-    the returned hits are exact.
+    Each request is fanned out over its encounter's block numbers and joined to the blocks
+    on (encounter, block), so the blocks of a large encounter are scored in separate tasks.
     """
-    dim_row = index.where(F.col("embedding").isNotNull()).select(F.size("embedding").alias("d")).limit(1).collect()
-    if not dim_row:
-        return nearest(requests, index, k, block_size)
-    planes = _hyperplanes(int(dim_row[0]["d"]), bits, seed)
-
-    def bucket(v: Column) -> Column:
-        total = F.lit(0)
-        for j, plane in enumerate(planes):
-            lit_plane = F.array(*[F.lit(float(x)) for x in plane])
-            total = total + F.when(_dot(v, lit_plane) > 0, F.lit(1 << j)).otherwise(F.lit(0))
-        return total
+    return _search(requests, index, k, block_size, zero_query_matches)
 
-    usable = index.where(F.col("embedding").isNotNull()).withColumn("_norm", _norm(F.col("embedding"))).where(F.col("_norm") > 0)
-    sizes = usable.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("_n"))
-    big = sizes.where(F.col("_n") >= min_bucketed)
-    bucketed = usable.join(big, "encounter_id").withColumn("_bucket", bucket(F.col("embedding")))
-    q = (
-        requests.where(F.col("embedding").isNotNull())
-        .withColumn("_qnorm", _norm(F.col("embedding")))
-        .where(F.col("_qnorm") > 0)
-        .join(sizes, "encounter_id")
-    )
-    q_big = q.where(F.col("_n") >= min_bucketed).withColumn("_home", bucket(F.col("embedding")))
-    probes = q_big.select(
-        "request_id", "encounter_id", "embedding", "_qnorm", "_n",
-        F.explode(F.array(F.col("_home"), *[F.col("_home").bitwiseXOR(F.lit(1 << j)) for j in range(bits)])).alias("_bucket"),
-    )
-    cand = probes.join(bucketed.select("encounter_id", "_bucket", "vec_id", F.col("embedding").alias("_v"), "_norm"), ["encounter_id", "_bucket"])
-    scored = cand.select(
-        "request_id",
-        "_n",
-        "vec_id",
-        (1.0 - _dot(F.col("embedding"), F.col("_v")) / (F.col("_qnorm") * F.col("_norm"))).alias("distance"),
-    ).withColumn("rounded", F.round("distance", 6))
-    w = Window.partitionBy("request_id").orderBy("rounded", "vec_id")
-    approx_hits = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    found = approx_hits.groupBy("request_id", "_n").agg(F.count(F.lit(1)).alias("_found"))
-    complete = found.where(F.col("_found") >= F.least(F.lit(k), F.col("_n"))).select("request_id")
-    exact_reqs = requests.join(complete, "request_id", "left_anti")
-    exact = nearest(exact_reqs, index, k, block_size)
-    kept = approx_hits.join(complete, "request_id").select("request_id", F.col("rank").cast("int").alias("rank"), "vec_id", "distance")
-    return kept.unionByName(exact)
+
+def approx_nearest(requests: DataFrame, index: DataFrame, k: int = 3, rescored: int = 32, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Approximate per-encounter top-k: like :func:`nearest`, but most vectors are compared by short codes only.
+
+    In every block the ``rescored`` vectors whose codes differ least from the question's are
+    scored exactly. So each request with candidates gets its full count of hits, with exact
+    distances, as long as ``rescored`` is at least ``k``.
+    """
+    return _search(requests, index, k, block_size, rescored=max(rescored, k))
 
 
 # ---------------------------------------------------------------------------

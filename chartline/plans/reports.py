@@ -39,9 +39,15 @@ class ReportInputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def term_hits(self) -> DataFrame:
+        if not hasattr(self, "_hits"):
+            hits = rp.term_hits(self.facts, self.table("term_lexicon"))
+            self._hits = materialize(self.spark, hits, path_join(self.run_dir, "term_hits"))
+        return self._hits
+
     def representation(self) -> DataFrame:
         if not hasattr(self, "_rep"):
-            rep = rp.represent_encounter(self.facts, self.table("term_lexicon"))
+            rep = rp.represent_encounter(self.term_hits())
             self._rep = materialize(self.spark, rep, path_join(self.run_dir, "representation"))
         return self._rep
 
@@ -59,6 +65,10 @@ def _facts_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.timeline_facts(chronology_of(read_table(spark, data_dir, DOCS)))
 
 
+def _stored_facts(spark: SparkSession, facts: DataFrame, job: str) -> DataFrame:
+    return materialize(spark, facts, path_join(new_run_dir(spark, job), "facts"))
+
+
 def daily_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's source sentences under the day they belong to, undated ones under 'unclear'."""
     return rp.daily_timeline(_facts_only(spark, data_dir))
@@ -75,7 +85,8 @@ def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's best supporting source sentence, the share of its words found there and a supported flag."""
     statements = read_table(spark, data_dir, "statements")
-    return rp.verify_statements(statements, _facts_only(spark, data_dir))
+    facts = _facts_only(spark, data_dir).join(statements.select("encounter_id").distinct(), "encounter_id", "left_semi")
+    return rp.verify_statements(statements, _stored_facts(spark, facts, "verify_statements"))
 
 
 def statement_support_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +96,14 @@ def statement_support_summary_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def represent_encounter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's diagnoses and procedures from lexicon terms found in its documents."""
-    return rp.represent_encounter(_facts_only(spark, data_dir), read_table(spark, data_dir, "term_lexicon"))
+    facts = _stored_facts(spark, _facts_only(spark, data_dir), "represent_encounter")
+    return rp.represent_encounter(rp.term_hits(facts, read_table(spark, data_dir, "term_lexicon")))
 
 
 def relevant_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five coding rules naming most of each encounter's terms."""
-    lexicon = read_table(spark, data_dir, "term_lexicon")
-    rep = rp.represent_encounter(_facts_only(spark, data_dir), lexicon)
-    return rp.relevant_rules(rep, read_table(spark, data_dir, "coding_rules"), lexicon)
+    rep = represent_encounter_job(spark, data_dir)
+    return rp.relevant_rules(rep, read_table(spark, data_dir, "coding_rules"), read_table(spark, data_dir, "term_lexicon"))
 
 
 def assign_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +136,7 @@ def extract_header_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _code_sheet(inputs: ReportInputs) -> DataFrame:
-    evidence = rp.term_evidence(inputs.facts, inputs.representation(), inputs.table("term_lexicon"))
-    return rp.code_sheet(inputs.coded(), inputs.header(), evidence)
+    return rp.code_sheet(inputs.coded(), inputs.header(), rp.term_evidence(inputs.term_hits()))
 
 
 def code_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,7 @@ def _chunk_hits(spark: SparkSession, data_dir: str, requests: DataFrame, k: int
 
 
 def approx_nearest_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate three-nearest chunks per question vector (hashed buckets, multi-probe)."""
+    """Approximate three-nearest chunks per question vector: candidates by short codes, then exact distances."""
     index = read_table(spark, data_dir, DVECS)
     hits = rt.approx_nearest(_vector_requests(spark, data_dir), index.select("vec_id", "encounter_id", "embedding"), k=3)
     return hits.join(index.select("vec_id", "chunk_text"), "vec_id").select("request_id", "rank", "vec_id", "distance", "chunk_text")

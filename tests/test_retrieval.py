@@ -3,6 +3,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartline.operators import retrieval as rt
 from chartline.plans import retrieval as qa
@@ -65,6 +66,11 @@ def test_approx_nearest_recall(spark, sf001):
     approx = qa.approx_nearest_chunks_job(spark, sf001).collect()
     got = {(r.request_id, r.vec_id) for r in approx}
     assert len(got & exact) >= 0.9 * len(exact)
+    largest = spark.read.parquet(f"{sf001}/doc_vectors.parquet").groupBy("encounter_id").count().orderBy("count", ascending=False).first()[0]
+    asked = spark.read.parquet(f"{sf001}/questions.parquet").select("request_id", F.trim("encounter_id").alias("e")).where(F.col("e") == largest)
+    ids = {r.request_id for r in asked.collect()}
+    wanted = {pair for pair in exact if pair[0] in ids}
+    assert wanted and len(got & wanted) >= 0.9 * len(wanted)
     per_request = {}
     for r in approx:
         per_request.setdefault(r.request_id, []).append(r.rank)
