@@ -359,6 +359,15 @@ def assign_codes(representation: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def code_candidates(representation: DataFrame, codes: DataFrame, top_k: int = 5) -> DataFrame:
+    """For each represented term, the ``top_k`` code-table entries that share most words with it, then by code."""
+    terms = representation.select("term").distinct().withColumn("word", F.explode(F.array_distinct(tokens(F.col("term")))))
+    entries = codes.select("system", "code", "description", F.explode(F.array_distinct(tokens(F.concat_ws(" ", "term", "description")))).alias("word"))
+    shared = terms.join(entries, "word").groupBy("term", "system", "code", "description").agg(F.count_distinct("word").alias("shared"))
+    best = Window.partitionBy("term").orderBy(F.col("shared").desc(), "code", "system", "description")
+    return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_k)
+
+
 def unmatched_terms(coded: DataFrame) -> DataFrame:
     """Represented terms left without a code, with the encounters needing a manual code and their mentions."""
     return (

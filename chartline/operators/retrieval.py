@@ -11,7 +11,7 @@ many blocks and tasks instead of one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -322,21 +322,16 @@ class ExtractiveGenerator:
         return best
 
 
-def generate(messages: DataFrame, generator: MessagesGenerator | None = None) -> DataFrame:
+def generate(messages: DataFrame, generator: MessagesGenerator | None = None, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """Call the answer model once per row of ``messages``; a failure becomes that row's error text.
 
-    Runs in ``mapInPandas`` so the model is set up once per task. Output: request_id,
-    answer, failed.
+    Runs in ``mapInPandas`` so the model is set up once per task. Output: the ``keep``
+    columns, answer, failed.
     """
     model = generator or ExtractiveGenerator()
     ship_library()
-    schema = StructType(
-        [
-            StructField("request_id", messages.schema["request_id"].dataType),
-            StructField("answer", StringType()),
-            StructField("failed", StringType()),
-        ]
-    )
+    keep = list(keep)
+    schema = StructType([*(messages.schema[c] for c in keep), StructField("answer", StringType()), StructField("failed", StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -349,6 +344,6 @@ def generate(messages: DataFrame, generator: MessagesGenerator | None = None) ->
                 except Exception as exc:  # the model's failure becomes the row's answer
                     answers.append(ERROR_PREFIX + str(exc))
                     failed.append("error")
-            yield pd.DataFrame({"request_id": batch["request_id"], "answer": answers, "failed": failed})
+            yield batch[keep].assign(answer=answers, failed=failed)
 
-    return messages.select("request_id", "messages").mapInPandas(run, schema)
+    return messages.select(*keep, "messages").mapInPandas(run, schema)

@@ -1,6 +1,7 @@
 import json
 
 from chartline.operators import generation as gen
+from chartline.operators import reports as rp
 from chartline.plans import models
 
 
@@ -29,3 +30,57 @@ def test_supplied_model_rewrites_draft(spark, sf0001):
     drafted = {r.encounter_id: r.answer for r in models.model_encounter_representation_job(spark, sf0001).collect()}
     rewritten = {r.encounter_id: r.answer for r in models.model_encounter_representation_job(spark, sf0001, generator=Rewriter()).collect()}
     assert drafted and rewritten == {k: v.upper() for k, v in drafted.items()}
+
+
+class Recorder:
+    """Made-up chat model for the test: replies with the whole prompt it was sent."""
+
+    def __call__(self, messages):
+        return messages[-1]["content"]
+
+
+def _encounters(spark, folder):
+    docs = spark.read.parquet(f"{folder}/encounter_docs.parquet").collect()
+    return {r.encounter_id for r in docs if r.encounter_id is not None and any(p and p.strip() for p in r.content or [])}
+
+
+def test_rows_differing_in_one_column_stay_apart(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/encounter_docs.parquet").distinct().count()
+    assert models.model_chronology_partition_job(spark, odd_dir).count() == rows
+
+
+def test_every_day_is_sent_with_its_source(spark, sf0001):
+    sent = models.model_daily_timeline_job(spark, sf0001, generator=Recorder()).collect()
+    assert {r.encounter_id for r in sent} == _encounters(spark, sf0001)
+    assert any(r.day is None for r in sent)
+    for r in sent:
+        source, draft = r.answer.split(gen.DRAFT_MARKER)
+        assert source.removeprefix("Source:\n").strip()
+        assert all(line[2 : line.rindex(" [")] in source for line in draft.split("\n") if line.startswith("- ") and line.endswith("]"))
+
+
+def test_review_covers_each_day_and_statement(spark, sf0001):
+    days = {(r.encounter_id, r.day_label): r.answer for r in models.model_daily_timeline_job(spark, sf0001).collect()}
+    reviews = models.model_timeline_review_job(spark, sf0001).collect()
+    assert {(r.encounter_id, r.day_label): r.answer for r in reviews if r.day_label} == days
+    statements = [r.statement_id for r in spark.read.parquet(f"{sf0001}/statements.parquet").collect()]
+    assert sorted(r.statement_id for r in reviews if r.day_label is None) == sorted(statements)
+
+
+def test_encounter_steps_cover_every_encounter(spark, sf0001):
+    encounters = _encounters(spark, sf0001)
+    for job in (models.model_encounter_representation_job, models.model_code_selection_job, models.model_discharge_summary_job):
+        sent = job(spark, sf0001, generator=Recorder()).collect()
+        assert len(sent) == len({r.encounter_id for r in sent})
+        assert encounters <= {r.encounter_id for r in sent}
+
+
+def test_code_selection_offers_nearby_codes(spark):
+    # Made-up terms and codes for the test.
+    terms = spark.createDataFrame([("E1", "acute kidney injury"), ("E2", "acute kidney injury"), ("E2", "rash")], "encounter_id string, term string")
+    codes = spark.createDataFrame(
+        [("ICD", "chronic kidney disease", "N2", "Kidney disease"), ("ICD", "kidney injury", "N1", None), ("ICD", None, "X1", "Fracture")],
+        "system string, term string, code string, description string",
+    )
+    got = sorted((r.term, r["rank"], r.code, r.shared) for r in rp.code_candidates(terms, codes).collect())
+    assert got == [("acute kidney injury", 1, "N1", 2), ("acute kidney injury", 2, "N2", 1)]

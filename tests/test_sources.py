@@ -48,14 +48,14 @@ def test_scan_table_checks(spark):
 
 
 def test_reports_round_trip_and_overwrite(spark):
-    rows = [("timeline", "E1", "## 2024-01-01\n- a [1]"), ("codes", "E 2", "line one\n\nline three\n")]
+    rows = [("timeline", "E1", "## 2024-01-01\n- a [1]"), ("codes", "E 2", "line one\n\nline three\n"), ("codes", "", "no id")]
     df = spark.createDataFrame(rows, "kind string, encounter_id string, markdown string")
     path = os.path.join(_fresh_dir(), "reports")
     write_reports(df, path)
     assert sorted(tuple(r) for r in read_reports(spark, path).collect()) == sorted(rows)
     write_reports(spark.createDataFrame([("timeline", "E1", "replaced")], df.schema), path)
     got = sorted(tuple(r) for r in read_reports(spark, path).collect())
-    assert got == sorted([("timeline", "E1", "replaced"), rows[1]])
+    assert got == sorted([("timeline", "E1", "replaced"), *rows[1:]])
 
 
 # Made-up exported contents covering each way a list can be written out.
