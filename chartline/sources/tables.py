@@ -15,9 +15,19 @@ class EmptyInputError(ValueError):
     """The table holds no rows."""
 
 
+def is_schema(folder: str) -> bool:
+    """Whether this names a catalog schema, such as ``clinical`` or ``main.clinical``; a folder has a ``/``."""
+    return "/" not in folder
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet`` (a file or a folder of parts)
-    together with any ``<folder>/<name>-<part>.parquet`` files delivered later."""
+    """Read table ``name`` of a catalog schema, or of a folder.
+
+    In a folder it is ``<folder>/<name>.parquet`` (a file or a folder of parts) together with
+    any ``<folder>/<name>-<part>.parquet`` files delivered later.
+    """
+    if is_schema(folder):
+        return spark.table(f"{folder}.{name}")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 

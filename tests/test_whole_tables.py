@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from chartline.functions.listlit import decode_pieces, decode_status
 from chartline.operators import reports
 from chartline.plans import chronology, retrieval
+from chartline.plans import reports as reports_jobs
+from chartline.streaming import jobs as stream_jobs
 from chartline.streaming.sources import stream_table
 
 #: An emoji written as two escapes.
@@ -34,6 +36,19 @@ def test_checked_scan_index_and_stream_read_all_files(spark, sf0001, laid_out):
     assert retrieval.search_index(spark, folder).agg(F.sum(F.length("document"))).first()[0] >= one * times
 
 
+def test_jobs_read_catalog_tables(spark, sf0001, tmp_path):
+    spark.sql(f"create database clinical_test location '{tmp_path}/schema'")
+    try:
+        for name in ("encounter_docs", "term_lexicon"):
+            spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tmp_path}/{name}")
+            spark.sql(f"create table clinical_test.{name} using parquet location '{tmp_path}/{name}'")
+        for job in (reports_jobs.represent_encounter_job, stream_jobs.stream_dedupe_documents_job):
+            assert job(spark, "clinical_test").exceptAll(job(spark, sf0001)).isEmpty()
+            assert not job(spark, "clinical_test").isEmpty()
+    finally:
+        spark.sql("drop database clinical_test cascade")
+
+
 def test_list_literals(spark):
     cases = {
         "[2024-03-05]": None,
