@@ -1,8 +1,9 @@
 """Main text of web pages, without the parts a site repeats on its pages.
 
 Every element's subtree gets a hash. Hashes are counted for each host, and subtrees found on
-many different pages of a host are its template and are deleted. Parts that HTML itself names,
-such as menus, forms and scripts, go by their tag, role or class.
+many different pages of a host are its template and are deleted, inside an article as well.
+Single paragraphs and headings of an article stay, as articles of one host share sentences.
+Parts that HTML itself names, such as menus, forms and scripts, go by their tag, role or class.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from chartline.llm.flat import pieces
 from chartline.llm.tables import saved
 from chartline.sources.tables import read_table
 
-#: A template subtree is on this many different pages of its host at least, and on this share.
+#: A template subtree is on this many different pages of its host at least; outside articles also on this share.
 LEAST_PAGES, LEAST_SHARE = 5, 0.2
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
@@ -29,6 +30,11 @@ _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MAIN = {"article", "main"}
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
+#: Elements that hold one piece of running text, of a list or of a table, and no part of a page.
+_TEXTS = {
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "caption", "figcaption", "legend", "summary",
+    "thead", "tbody", "tfoot", "tr", "th", "td",
+}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -55,14 +61,18 @@ def _digest(parts: list[str]) -> int:
 
 
 class Page:
-    """One pass over a page: its text blocks, and the hashes of subtrees outside the article.
+    """One pass over a page: its text blocks, and the hashes of its subtrees.
 
-    ``template`` holds subtree hashes whose text is left out.
+    ``subtrees`` gives for each hash what it was found in, the article or else the whole page,
+    and whether that was an article. ``template`` holds subtree hashes whose text is left out.
     """
 
     def __init__(self, html: str, template: frozenset[int] = frozenset()) -> None:
         self.blocks: list[tuple[bool, str]] = []
-        self.subtrees: set[int] = set()
+        self.subtrees: dict[int, tuple[int, bool]] = {}
+        self.inside: set[int] = set()
+        self.outside: set[int] = set()
+        self.has_article = False
         self.template, self.text = template, []
         # Each open element: tag, left out, in the article, first block, parts to hash.
         self.open: list[tuple[str, bool, bool, int, list[str]]] = [("", False, False, 0, [])]
@@ -84,7 +94,8 @@ class Page:
         while len(self.open) > 1:
             self.end()
         self.flush()
-        self.whole = _digest(self.open[0][4])
+        whole = _digest(self.open[0][4])
+        self.subtrees = {subtree: (whole, False) for subtree in self.outside} | self.subtrees
 
     def say(self, text: str) -> None:
         if text and not self.open[-1][1]:
@@ -97,6 +108,7 @@ class Page:
             self.text = []
             if block:
                 self.blocks.append((self.open[-1][2], block))
+                self.has_article |= self.open[-1][2]
                 self.open[-1][4].append(block)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -117,20 +129,22 @@ class Page:
 
     def end(self) -> None:
         self.flush()
-        _, out, main, first, parts = self.open.pop()
+        tag, out, main, first, parts = self.open.pop()
         if out or len(parts) == 1:
             return
         subtree = _digest(parts)
         self.open[-1][4].append(str(subtree))
-        if not main:
-            self.subtrees.add(subtree)
+        if main and not self.open[-1][2]:
+            self.subtrees |= {inner: (subtree, True) for inner in self.inside}
+            self.inside = set()
+        elif not main or tag not in _TEXTS | _MAIN:
+            (self.inside if main else self.outside).add(subtree)
             if subtree in self.template:
                 del self.blocks[first:]
 
     def main_text(self) -> str:
         """The article's blocks, or all blocks of a page that marks no article."""
-        inside = [block for main, block in self.blocks if main]
-        return "\n".join(inside or [block for _, block in self.blocks])
+        return "\n".join(block for main, block in self.blocks if main or not self.has_article)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,9 +152,9 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for row, host, html in zip(*(batch.column(name).to_pylist() for name in ("row", "host", "html")), strict=True):
             page = Page(html or "")
-            rows += [(row, host, page.whole, subtree) for subtree in page.subtrees]
+            rows += [(row, host, *where, subtree) for subtree, where in page.subtrees.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "subtree"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "inside", "subtree"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,19 +170,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Text comes in blocks joined by line breaks, with character references decoded and white
     space inside a block as one space. A page's ``<article>`` or ``<main>`` is its main text
-    where it has one; template subtrees are deleted from all others. Pages equal as a whole
-    count once, so a copied page is no template.
+    where it has one. Template subtrees are deleted from all pages. Equal pages count once, and
+    so do equal articles for what is inside them, so a copied text is no template.
 
     Null and empty pages have an empty text. Pages without a host are counted together.
     Repeated rows give equal rows.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
     pages = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("row"))
-    schema = "row bigint, host string, page bigint, subtree bigint"
+    schema = "row bigint, host string, page bigint, inside boolean, subtree bigint"
     found = saved(pages.select("row", "host", "html").mapInArrow(_subtrees, schema), "web-pages")
-    different = found.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counted = found.select("host", "page", "subtree").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    counted = counted.join(different, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    different = found.where("not inside").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    counted = found.select("host", "page", "inside", "subtree").distinct().groupBy("host", "subtree")
+    counted = counted.agg(F.count("*").alias("n"), F.max("inside").alias("inside")).where(F.col("n") >= LEAST_PAGES)
+    counted = counted.join(different, "host", "left").where(F.col("inside") | (F.col("n") >= LEAST_SHARE * F.col("pages")))
+    counted = counted.select("host", "subtree")
     # Each page gets the template subtrees it has itself, so that pages are not gathered by host.
     template = found.join(counted, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     kind = pages.schema["page_id"].dataType.simpleString()

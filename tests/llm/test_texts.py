@@ -23,6 +23,19 @@ def test_pages(spark):
     assert found == {**{i: f"One & {i} two three" for i in range(6)}, 10: "T\na\nb <c", 11: "", 12: "", 13: "cut &am"}
 
 
+def texts_of(spark, rows):
+    return {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+
+
+def test_template_inside_articles(spark):
+    page = "<p>top {i}</p><main><h1>Same title</h1><p>Same words.</p><div class='x1'><p>Tell friends</p></div><div><p>Own {i}</p></div></main>"
+    rows = [(i, f"http://h.org/{i}", page.format(i=i)) for i in range(6)]
+    # One article under many addresses, with other text around it, is no template.
+    rows += [(10 + i, f"http://k.org/{i}", f"<p>{i}</p><article><div><p>Once</p></div></article>") for i in range(6)]
+    rows += [(20, "http://h.org/20", "<p>around</p><main><div class='x1'><p>Tell friends</p></div></main>")]
+    assert texts_of(spark, rows) == {**{i: f"Same title\nSame words.\nOwn {i}" for i in range(6)}, **{10 + i: "Once" for i in range(6)}, 20: ""}
+
+
 def test_templates():
     source = "{% for m in ms %}{% if loop.first %}>{% elif not loop.last %},{% else %}.{% endif %}{{ m.t|up + 'a' + 'b' }}{% endfor %}"
     render = compile_template(source, {"up": str.upper})
