@@ -25,7 +25,7 @@ from chartline.sources.tables import read_table
 LEAST_PAGES, LEAST_SHARE = 5, 0.2
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _MAIN = {"article", "main"}
@@ -39,12 +39,23 @@ _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: Words in a class, id or role that name what is not the article.
+#: Words in a class or role that name what is not the article, where a page part stands outside one.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "search", "share", "sidebar", "social", "sponsored", "subscribe",
 }
+#: Words that only say where or in what form such a part stands. Ids made from titles have others.
+_PLACE_WORDS = {"area", "bar", "box", "bottom", "container", "header", "left", "links", "list", "main", "page", "right", "site", "top", "wrapper"}
+#: Whole classes and roles of parts that stand inside articles without belonging to their text.
+_PARTS_INSIDE = {
+    "class": {
+        "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment-form", "comment-list", "comments", "comments-area",
+        "cookie-banner", "cookie-notice", "navbar", "newsletter-signup", "related-articles", "related-links", "related-posts", "share-bar",
+        "share-buttons", "share-links", "sharedaddy", "sidebar", "social-buttons", "social-links", "social-share", "subscribe-form", "user-comments",
+    },
+    "role": {"banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"},
+}
 
 
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
@@ -52,8 +63,18 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
         return True
     if tag in _MAIN or tag in ("html", "body") or "=" not in attributes:
         return False
-    named = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+    for kind, *value in _NAMES.findall(attributes):
+        kind, named = kind.lower(), "".join(value).lower()
+        words = set(re.findall(r"[a-z]+", named))
+        if in_main:
+            aside = not _PARTS_INSIDE.get(kind, set()).isdisjoint(named.replace("_", "-").split())
+        elif kind == "id":
+            aside = tag not in _TEXTS and not _ASIDE_WORDS.isdisjoint(words) and words <= _ASIDE_WORDS | _PLACE_WORDS
+        else:
+            aside = not _ASIDE_WORDS.isdisjoint(words)
+        if aside:
+            return True
+    return False
 
 
 def _digest(parts: list[str]) -> int:

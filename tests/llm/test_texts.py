@@ -36,6 +36,13 @@ def test_template_inside_articles(spark):
     assert texts_of(spark, rows) == {**{i: f"Same title\nSame words.\nOwn {i}" for i in range(6)}, **{10 + i: "Once" for i in range(6)}, 20: ""}
 
 
+def test_names_made_from_titles(spark):
+    work = "<section id='related-work'><h2 id='search-algorithms'>Search</h2><p class='notice'>Mind this.</p></section>"
+    parts = "<div class='wide share-buttons'>Share</div><div class='comments'>Nice</div><div role='search'>Find</div>"
+    rows = [(1, "http://h.org/1", f"<main>{work}{parts}</main>"), (2, "http://h.org/2", f"{work.replace(' class=', ' data-id=')}<div id='site-footer'>End</div>")]
+    assert texts_of(spark, rows) == dict.fromkeys((1, 2), "Search\nMind this.")
+
+
 def test_templates():
     source = "{% for m in ms %}{% if loop.first %}>{% elif not loop.last %},{% else %}.{% endif %}{{ m.t|up + 'a' + 'b' }}{% endfor %}"
     render = compile_template(source, {"up": str.upper})
