@@ -21,8 +21,10 @@ from chartline.llm.flat import pieces
 from chartline.llm.tables import saved
 from chartline.sources.tables import read_table
 
-#: A template subtree is on this many different pages of its host at least; outside articles also on this share.
-LEAST_PAGES, LEAST_SHARE = 5, 0.2
+#: A template subtree is on this many different pages of its host, however large the host is.
+LEAST_PAGES = 5
+#: A single paragraph or heading must also be on this share of the pages with such texts, or on so many that no text shares it by chance.
+LEAST_SHARE, MANY_PAGES = 0.2, 100
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -85,14 +87,14 @@ class Page:
     """One pass over a page: its text blocks, and the hashes of its subtrees.
 
     ``subtrees`` gives for each hash what it was found in, the article or else the whole page,
-    and whether that was an article. ``template`` holds subtree hashes whose text is left out.
+    and whether it is a single paragraph or the like. ``template`` holds subtree hashes whose text is left out.
     """
 
     def __init__(self, html: str, template: frozenset[int] = frozenset()) -> None:
         self.blocks: list[tuple[bool, str]] = []
         self.subtrees: dict[int, tuple[int, bool]] = {}
         self.inside: set[int] = set()
-        self.outside: set[int] = set()
+        self.outside: dict[int, bool] = {}
         self.has_article = False
         self.template, self.text = template, []
         # Each open element: tag, left out, in the article, first block, parts to hash.
@@ -116,7 +118,7 @@ class Page:
             self.end()
         self.flush()
         whole = _digest(self.open[0][4])
-        self.subtrees = {subtree: (whole, False) for subtree in self.outside} | self.subtrees
+        self.subtrees = {subtree: (whole, single) for subtree, single in self.outside.items()} | self.subtrees
 
     def say(self, text: str) -> None:
         if text and not self.open[-1][1]:
@@ -156,10 +158,13 @@ class Page:
         subtree = _digest(parts)
         self.open[-1][4].append(str(subtree))
         if main and not self.open[-1][2]:
-            self.subtrees |= {inner: (subtree, True) for inner in self.inside}
+            self.subtrees |= {inner: (subtree, False) for inner in self.inside}
             self.inside = set()
         elif not main or tag not in _TEXTS | _MAIN:
-            (self.inside if main else self.outside).add(subtree)
+            if main:
+                self.inside.add(subtree)
+            else:
+                self.outside[subtree] = tag in _TEXTS
             if subtree in self.template:
                 del self.blocks[first:]
 
@@ -175,7 +180,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = Page(html or "")
             rows += [(row, host, *where, subtree) for subtree, where in page.subtrees.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "inside", "subtree"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "single", "subtree"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,12 +204,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
     pages = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("row"))
-    schema = "row bigint, host string, page bigint, inside boolean, subtree bigint"
+    schema = "row bigint, host string, page bigint, single boolean, subtree bigint"
     found = saved(pages.select("row", "host", "html").mapInArrow(_subtrees, schema), "web-pages")
-    different = found.where("not inside").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    counted = found.select("host", "page", "inside", "subtree").distinct().groupBy("host", "subtree")
-    counted = counted.agg(F.count("*").alias("n"), F.max("inside").alias("inside")).where(F.col("n") >= LEAST_PAGES)
-    counted = counted.join(different, "host", "left").where(F.col("inside") | (F.col("n") >= LEAST_SHARE * F.col("pages")))
+    counted = found.select("host", "page", "single", "subtree").distinct().groupBy("host", "subtree", "single")
+    counted = counted.agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    different = found.where("single").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    enough = F.least(LEAST_SHARE * F.col("pages"), F.lit(MANY_PAGES))
+    counted = counted.join(different, "host", "left").where(~F.col("single") | (F.col("n") >= enough))
     counted = counted.select("host", "subtree")
     # Each page gets the template subtrees it has itself, so that pages are not gathered by host.
     template = found.join(counted, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))

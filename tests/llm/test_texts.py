@@ -36,6 +36,12 @@ def test_template_inside_articles(spark):
     assert texts_of(spark, rows) == {**{i: f"Same title\nSame words.\nOwn {i}" for i in range(6)}, **{10 + i: "Once" for i in range(6)}, 20: ""}
 
 
+def test_templates_of_a_large_host(spark):
+    menu, shared = "<div><a>Sport</a> <a>News</a></div>", "<p>Shared words.</p>"
+    rows = [(i, f"http://h.org/{i % 9}/{i}", f"{menu * (i < 9)}{shared * (i % 10 == 0)}<p>Own {i}</p>") for i in range(90)]
+    assert texts_of(spark, rows) == {i: "Shared words.\n" * (i % 10 == 0) + f"Own {i}" for i in range(90)}
+
+
 def test_names_made_from_titles(spark):
     work = "<section id='related-work'><h2 id='search-algorithms'>Search</h2><p class='notice'>Mind this.</p></section>"
     parts = "<div class='wide share-buttons'>Share</div><div class='comments'>Nice</div><div role='search'>Find</div>"
