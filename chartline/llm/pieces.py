@@ -1,9 +1,13 @@
 """SentencePiece encoding and decoding with seeded merge-dropout.
 
 Segmentation merges the best-ranked pair of neighbouring pieces first. With dropout, each
-candidate merge is skipped or not by a keyed hash of the word, the merge's place in it and
-the key, so a text gets other segmentations under other keys, the same ones in every run,
-and all of them decode to the text itself.
+candidate merge is skipped or not by a hash of the text, the word's position in it and the key.
+So a word is cut in other ways from place to place and under other keys, in the same ways in
+every run, and all of them decode to the text itself.
+
+A word's candidates are numbered as they come up, and the hash gives the numbers to skip. The
+pieces follow from the word and these numbers, so they are held for the next word that skips the
+same ones.
 """
 
 from __future__ import annotations
@@ -12,7 +16,8 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from zlib import crc32
+from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +25,26 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartline.llm.flat import pieces
+from chartline.llm.flat import mix, pieces
 from chartline.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-_MOST_WORDS = 400_000
+_MOST_VARIANTS = 400_000
 #: Words up to this length are merged in arrays, so many together.
 _WIDTH, _TOGETHER = 24, 8192
 _NEVER = 1 << 40
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+#: A word and the numbers of its skipped candidate merges.
+Variant = tuple[str, tuple[int, ...]]
 
 
 class PieceCoder(dict):
-    """Encodes texts with the pieces of a merge-type model; holds the words seen lately.
+    """Encodes texts with the pieces of a merge-type model.
 
-    ``dropout`` is the share of candidate merges skipped and ``key`` picks which.
+    ``dropout`` is the share of candidate merges skipped and ``key`` picks which. Holds the ids
+    and the number of candidates of the variants seen lately.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.0, key: int = 0) -> None:
@@ -60,25 +70,31 @@ class PieceCoder(dict):
         alone = "".join(re.escape(c) for c in "\n\t\x00" if c not in inner)
         joined = any(SPACE in name.lstrip(SPACE) for name in self.ids)
         self.words = re.compile(".+" if joined else f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+", re.S)
-        self.limit, self.key = int(dropout * (1 << 32)), key * 0x9E3779B1 & 0xFFFFFFFF
-
-    def skips(self, word, start, middle, end):
-        """Whether this merge is left out, by a hash of the keyed word and the merge's place."""
-        x = (word + start * 0x9E3779B1 + middle * 0x85EBCA77 + end * 0xC2B2AE3D) & 0xFFFFFFFF
-        x = (x ^ x >> 16) * 0x7FEB352D & 0xFFFFFFFF
-        return (x ^ x >> 15) * 0x846CA68B & 0xFFFFFFFF < self.limit
-
-    def merged(self, word: str) -> list[str]:
-        """The word's pieces: an agenda of candidate merges, best rank first, then leftmost."""
-        n, keyed = len(word), crc32(word.encode(), self.key)
+        self.dropout, self.key = dropout, key
+        self.forget()
+
+    def forget(self) -> None:
+        """Hold nothing. Variants are numbered from 0; a word or its last variant and next skip lead to a number."""
+        self.clear()
+        self.variants: list[Variant] = []
+        self.coded: list[bytes] = []
+        self.candidates = np.zeros(0, np.int64)
+        self.number: dict[str | int, int] = {}
+
+    def merged(self, word: str, skips: tuple[int, ...] = ()) -> tuple[list[str], int]:
+        """The word's pieces and number of candidates: an agenda of merges, best rank first, then leftmost."""
+        n, seen, skipped = len(word), 0, set(skips)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[float, int, int, int]] = []
 
         def propose(start: int, middle: int) -> None:
+            nonlocal seen
             end = after[middle]
             rank = self.rank.get(word[start:end])
-            if rank is not None and not (self.limit and self.skips(keyed, start, middle, end)):
-                heapq.heappush(agenda, (rank, start, middle, end))
+            if rank is not None:
+                if seen not in skipped:
+                    heapq.heappush(agenda, (rank, start, middle, end))
+                seen += 1
 
         for i in range(n - 1):
             propose(i, i + 1)
@@ -96,27 +112,32 @@ class PieceCoder(dict):
         while i < n:
             found.append(word[i : after[i]])
             i = after[i]
-        return found
+        return found, seen
 
-    def _spelt(self, word: str) -> bytes:
-        """The ids of one word; characters without a piece are spelt in bytes."""
+    def _spelt(self, variant: Variant) -> tuple[bytes, int]:
+        """The ids and number of candidates of one variant; characters without a piece are spelt in bytes."""
         ids: list[int] = []
-        for piece in self.merged(word):
+        found, seen = self.merged(*variant)
+        for piece in found:
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Hold the ids of these words. Short ones run their agendas side by side in arrays."""
-        short = []
-        for word in words:
-            if len(word) <= _WIDTH and "\0" not in word:
-                short.append(word)
+        return np.array(ids, np.int32).tobytes(), seen
+
+    def learn(self, variants: list[Variant]) -> list[int]:
+        """Hold these new variants and give their numbers. Short words run their agendas side by side in arrays."""
+        short, first = [], len(self.variants)
+        for variant in variants:
+            if len(variant[0]) <= _WIDTH and "\0" not in variant[0]:
+                short.append(variant)
             else:
-                self[word] = self._spelt(word)
-        short.sort(key=len)
+                self[variant] = self._spelt(variant)
+        short.sort(key=lambda variant: len(variant[0]))
         for low in range(0, len(short), _TOGETHER):
             self._learn_short(short[low : low + _TOGETHER])
+        self.variants += variants
+        self.coded += [self[variant][0] for variant in variants]
+        self.candidates = np.r_[self.candidates, np.array([self[variant][1] for variant in variants], np.int64)]
+        return list(range(first, len(self.variants)))
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the merge of each pair of pieces; the rank is ``_NEVER`` without one."""
@@ -125,26 +146,31 @@ class PieceCoder(dict):
         fits = (self.pairs[0][at] == keys) & (left >= 0) & (right >= 0)
         return np.where(fits, self.pairs[1][at], _NEVER), self.pairs[2][at]
 
-    def _learn_short(self, words: list[str]) -> None:
+    def _learn_short(self, variants: list[Variant]) -> None:
         """The same for words of rising length: each round does every word's best merge."""
-        n, width = len(words), len(words[-1])
+        words = [word for word, _ in variants]
+        n, width, most = len(words), len(words[-1]), max(len(skips) for _, skips in variants)
+        skipped = np.array([skips + (-1,) * (most - len(skips)) for _, skips in variants], np.int64).reshape(n, most)
+        seen = np.zeros(n, np.int64)
         codes = np.array(words, f"<U{width}").view(np.uint32).reshape(n, width)
         ids = np.full((n, width + 1), -1, np.int64)
         ids[:, :-1] = self.letters[codes]
         after = np.tile(np.arange(1, width + 2), (n, 1))
         before = np.tile(np.arange(-1, width), (n, 1))
-        keyed = np.array([crc32(w.encode(), self.key) for w in words], np.int64)
         rank, merged = np.full((n, width), _NEVER), np.zeros((n, width), np.int64)
 
         def propose(row: np.ndarray, start: np.ndarray) -> None:
             middle = after[row, start]
             found, piece = self._candidates(ids[row, start], ids[row, np.minimum(middle, width)])
-            if self.limit:
-                end = after[row, np.minimum(middle, width)]
-                found = np.where(self.skips(keyed[row], start, middle, end), _NEVER, found)
+            fits = found < _NEVER
+            if most:
+                found = np.where((skipped[row] == seen[row, None]).any(1), _NEVER, found)
+            seen[row] += fits
             rank[row, start], merged[row, start] = found, piece
 
-        propose(*np.nonzero(codes))
+        for place in range(width):
+            row = np.flatnonzero(codes[:, place])
+            propose(row, np.full(len(row), place))
         row = np.arange(n)
         while len(row):
             start = rank[row].argmin(1)
@@ -163,38 +189,75 @@ class PieceCoder(dict):
         flat = ids[:, :-1][left].astype(np.int32).tobytes()
         ends = (np.cumsum(left.sum(1)) * 4).tolist()
         low = 0
-        for word, high, odd in zip(words, ends, unknown.tolist(), strict=True):
-            self[word] = self._spelt(word) if odd else flat[low:high]
+        for variant, high, odd, count in zip(variants, ends, unknown.tolist(), seen.tolist(), strict=True):
+            self[variant] = self._spelt(variant) if odd else (flat[low:high], count)
             low = high
 
+    def _gaps(self, streams: np.ndarray, turn: np.ndarray) -> np.ndarray:
+        """How many candidates are kept before the next skipped one, each being skipped by the same chance."""
+        chance = ((mix(streams + turn * _STEP) >> np.uint64(11)) + 0.5) / (1 << 53)
+        return np.minimum(np.log(chance) / np.log1p(-self.dropout), _NEVER).astype(np.int64)
+
+    def _varied(self, numbers: np.ndarray, streams: np.ndarray) -> np.ndarray:
+        """The variant of each word, given the words' numbers without skips and a hash of each word's place."""
+        numbers, place, turn = numbers.copy(), np.arange(len(numbers)), np.zeros(1, np.uint64)
+        skip = self._gaps(streams, turn)
+        while True:
+            hit = skip < self.candidates[numbers[place]]
+            place, skip = place[hit], skip[hit]
+            if not turn[0]:
+                # Long words seldom skip the same candidates twice, so all their skips are drawn at once.
+                long = np.array([len(self.variants[i][0]) > _WIDTH for i in numbers[place].tolist()], bool)
+                wanted = []
+                for at in place[long].tolist():
+                    word = self.variants[numbers[at]][0]
+                    skips = np.cumsum(self._gaps(streams[at : at + 1], np.arange(3 * len(word), dtype=np.uint64)) + 1) - 1
+                    wanted.append((word, tuple(skips[skips < 3 * len(word)].tolist())))
+                numbers[place[long]] = self.learn(wanted)
+                place, skip = place[~long], skip[~long]
+            if not len(place):
+                return numbers
+            keys, inverse = np.unique(numbers[place] << 8 | skip, return_inverse=True)
+            keys = keys.tolist()
+            new = [key for key in keys if key not in self.number]
+            wanted = [(word, (*skips, key & 255)) for key in new for word, skips in [self.variants[key >> 8]]]
+            self.number.update(zip(new, self.learn(wanted), strict=True))
+            numbers[place] = np.array([self.number[key] for key in keys])[inverse]
+            turn += np.uint64(1)
+            skip = skip + 1 + self._gaps(streams[place], turn)
+
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit integers. A literal word mark is spelt in bytes."""
         mark = np.array([self.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
         parts = [[self.words.findall(p.replace(" ", SPACE)) for p in (" " + t).split(SPACE)] if t else [] for t in texts]
-        if len(self) > _MOST_WORDS:
-            self.clear()
-        self.learn(list({w for part in parts for words in part for w in words}.difference(self)))
-        return [mark.join([b"".join(map(self.__getitem__, words)) for words in part]) for part in parts]
+        if len(self) > _MOST_VARIANTS:
+            self.forget()
+        counts = [sum(map(len, part)) for part in parts]
+        flat = [w for part in parts for words in part for w in words]
+        new = list(set(flat).difference(self.number))
+        self.number.update(zip(new, self.learn([(word, ()) for word in new]), strict=True))
+        numbers = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
+        if self.dropout:
+            hashes = [blake2b(f"{self.key} {text}".encode(), digest_size=8).digest() for text in texts]
+            position = np.arange(len(flat)) - np.repeat(np.cumsum([0, *counts])[:-1], counts)
+            streams = mix(np.repeat(np.frombuffer(b"".join(hashes), np.uint64), counts) + position.astype(np.uint64) * _STEP)
+            numbers = self._varied(numbers, streams)
+        coded = map(self.coded.__getitem__, numbers.tolist())
+        return [mark.join([b"".join(islice(coded, len(words))) for words in part]) for part in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of these ids, without the space put before the first word."""
         return b"".join(map(self.out.__getitem__, ids.tolist())).decode()[1:]
 
 
-def _coded(file: str, dropout: float, key: int, keys: int):
+def _coded(file: str, dropout: float, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(file), "rb") as f:
-            model = f.read()
-        coders = [PieceCoder(model, dropout, key + k) for k in range(keys)]
+            coder = PieceCoder(f.read(), dropout, key)
         for batch in pieces(batches, "text"):
             texts = batch.column("text").fill_null("").to_pylist()
-            picks = batch.column("pick").to_pylist()
-            coded: list[np.ndarray] = [np.zeros(0, np.int32)] * len(texts)
-            for k, coder in enumerate(coders):
-                own = [i for i, pick in enumerate(picks) if pick == k]
-                for i, ids in zip(own, coder.encode_all([texts[i] for i in own]), strict=True):
-                    coded[i] = np.frombuffer(ids, np.int32)
-            lossless = [coders[0].decode(ids) == t for ids, t in zip(coded, texts, strict=True)]
+            coded = [np.frombuffer(ids, np.int32) for ids in coder.encode_all(texts)]
+            lossless = [coder.decode(ids) == t for ids, t in zip(coded, texts, strict=True)]
             sizes = np.array([len(ids) for ids in coded], np.int64)
             offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(coded)))
@@ -205,22 +268,20 @@ def _coded(file: str, dropout: float, key: int, keys: int):
 
 
 def encoded_documents(
-    docs: DataFrame, model: str, dropout: float = 0.1, key: int = 0, keys: int = 2, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, model: str, dropout: float = 0.1, key: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Every document as piece ids: ``(doc_id, n_tokens, ids, lossless)``.
 
     ``model`` is the path of a merge-type SentencePiece model with byte pieces; Spark hands the
-    file to the executors. Each document uses one of ``keys`` keys from ``key`` on, picked by
-    its text, so a word comes in several segmentations. ``lossless`` says that the ids were
+    file to the executors. A word is cut anew at each place of each text. ``lossless`` says that the ids were
     decoded and gave the text again. Null and empty texts have no ids. Each row is coded alone,
     so repeated rows give equal rows.
     """
     docs.sparkSession.sparkContext.addFile(model)
     kind = docs.schema[doc_id].dataType.simpleString()
-    pick = F.pmod(F.xxhash64(text), F.lit(keys)).cast("int").alias("pick")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), pick)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = f"doc_id {kind}, n_tokens bigint, ids array<int>, lossless boolean"
-    return rows.mapInArrow(_coded(os.path.basename(model), dropout, key, keys), schema)
+    return rows.mapInArrow(_coded(os.path.basename(model), dropout, key), schema)
 
 
 def tokenizer_file() -> str:

@@ -101,6 +101,24 @@ def test_pieces_decode_to_the_text():
     assert all(varied[w] == varied._spelt(w) for w in list(varied))
 
 
+def test_pieces_vary_from_place_to_place():
+    pytest.importorskip("sentencepiece")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    with open(pieces.tokenizer_file(), "rb") as f:
+        coder = pieces.PieceCoder(f.read(), 0.1)
+    word, other = " international", " " + "segmentation" * 3
+    texts = [f"{i}" + (word + other) * 100 for i in range(20)]
+    coded = coder.encode_all(texts)
+    assert coded == coder.encode_all(texts) and [coder.decode(np.frombuffer(x, np.int32)) for x in coded] == texts
+    cuts = [{tuple(coder.out[i] for i in np.frombuffer(x, np.int32)) for x in coder.coded if coder.decode(np.frombuffer(x, np.int32)) == w[1:]} for w in (word, other)]
+    assert min(map(len, cuts)) > 10
+    assert all(coder[variant] == coder._spelt(variant) for variant in list(coder))
+    whole = np.frombuffer(coder[word.replace(" ", pieces.SPACE), ()][0], np.int32)
+    kept = sum(np.frombuffer(x, np.int32).tolist().count(whole[0]) for x in coded) / 2000
+    assert len(whole) == 1 and 0.1 < kept < 0.9
+
+
 def test_neighbours(spark):
     pick = np.random.default_rng(1)
     points = pick.normal(size=(1500, 16)).astype(np.float32)
