@@ -1,9 +1,8 @@
 """Near-duplicate join: texts whose word-shingle sets have a Jaccard similarity over a threshold.
 
-Candidates come from a MinHash LSH forest. Every tree sorts the texts by a signature of its
-own, as a prefix trie does; texts under one trie node share a signature prefix. Prefixes start
-at the full depth and are shortened until two texts at the threshold share one in some tree
-with at least the target recall. Texts connected through trie nodes form a cluster, and all
+Candidates come from MinHash bands. Every band hashes a signature of its own, whose length is
+the longest at which two texts at the threshold share one in some band with at least the target
+recall. Texts connected through bands form a cluster, and all
 pairs inside a cluster are then verified by their exact shingle sets, in blocks of bounded size.
 """
 
@@ -34,7 +33,7 @@ def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: i
 
 
 def trie_nodes(values: np.ndarray, starts: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
-    """For every non-empty text and tree, the trie node of its signature prefix."""
+    """For every non-empty text and tree, the hash of its signature prefix."""
     seeds = np.random.default_rng(11).integers(1, 1 << 63, (2, trees, length), dtype=np.uint64)
     nodes = np.zeros((trees, len(starts)), np.uint64)
     for tree in range(trees):
