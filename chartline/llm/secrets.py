@@ -1,13 +1,16 @@
 """Secrets in texts: three fixed patterns, and a network for what they miss.
 
-The patterns' findings are the labels. A character network learns from them and from the
-other long tokens how a secret and the text before it look, and adds tokens that no pattern
-covers. Its threshold is the highest that still finds the wanted share of held-out secrets.
+A character network learns how secrets look from the patterns' findings and from generated ones of
+other formats, set into the texts' own prose, against long tokens of harmless kinds: numbers, mail
+addresses, paths and words. Long tokens of no known kind teach it nothing, as they may be secrets.
+It adds tokens that no pattern covers. Its threshold is the highest that still finds the wanted
+share of held-out secrets.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -25,7 +28,16 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+#: Words of one case and numbers, joined as in paths, names and dates.
+_HARMLESS = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_.=-]+|\Z))*")
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+_ALL = _LETTERS + "0123456789"
+#: Starts, characters and lengths of secrets that carry no telling name before them.
+_FORMATS = (
+    ("ghp_", _ALL, 36), ("sk_live_", _ALL, 24), ("xoxb-", _ALL + "-", 48), ("AIza", _ALL + "_-", 35), ("glpat-", _ALL + "_-", 20),
+    ("npm_", _ALL, 36), ("eyJ", _ALL + "_-.", 120), ("", _ALL + "+/", 40), ("", _ALL, 24), ("", _LETTERS, 32),
+)
 BEFORE, INSIDE = 32, 48
 #: The network is trained on this many distinct findings of each label at most.
 TRAINING_FINDINGS = 3000
@@ -45,23 +57,45 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, str, bool]]:
-    """Long tokens with a digit: start, end, the text around, and whether a pattern covers them."""
+def windows(before: str, token: str) -> list[str]:
+    """The token in overlapping parts, each after the text before the token."""
+    before = before[-BEFORE:].rjust(BEFORE)
+    last = max(0, len(token) - INSIDE)
+    return [(before + token[at : at + INSIDE].ljust(INSIDE)).replace("\0", " ") for at in [*range(0, last, INSIDE // 2), last]]
+
+
+def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, bool]]:
+    """Long tokens: start, end, and whether a pattern covers them."""
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        window = text[max(0, start - BEFORE) : start].rjust(BEFORE) + text[start : start + INSIDE].ljust(INSIDE)
-        yield start, end, window.replace("\0", " "), any(a < end and start < b for a, _, b in known)
+        yield start, end, any(a < end and start < b for a, _, b in known)
 
 
 def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
-        rows = {(window, int(known)) for text in batch.column("text").to_pylist() if text for *_, window, known in candidates(text, pattern_spans(text))}
+        rows = set()
+        for text in batch.column("text").to_pylist():
+            for start, end, known in candidates(text, pattern_spans(text)) if text else ():
+                mail = "@" in (text[start - 1 : start], text[end : end + 1])
+                if known or mail or _HARMLESS.fullmatch(text, start, end):
+                    found = windows(text[max(0, start - BEFORE) : start], text[start:end])
+                    rows |= {(window, int(known)) for window in (found[:1] if known else found)}
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*sorted(rows), strict=True)], ["window", "label"])
 
 
+def generated_secrets(contexts: list[str]) -> list[str]:
+    """Windows of a generated secret after each of these texts, every third at the end of a path."""
+    chance, found = random.Random(5), []
+    for i, before in enumerate(contexts):
+        start, letters, length = _FORMATS[i % len(_FORMATS)]
+        secret = start + "".join(chance.choices(letters, k=length))
+        found.append(chance.choice(windows(before, secret)) if i % 3 else windows(before, "/srv/data/files/" * 3 + secret)[-1])
+    return found
+
+
 def train_detector(docs: DataFrame, recall: float = 0.98) -> tuple[CharacterNet, float] | None:
-    """The network and its threshold, or None where the texts have fewer than 20 of a label.
+    """The network and its threshold, or None where the texts have fewer than 20 harmless tokens.
 
     All texts are searched for findings; up to ``TRAINING_FINDINGS`` of each label, picked by
     hash, train it. A quarter of these is held out to calibrate and to set the threshold.
@@ -69,10 +103,12 @@ def train_detector(docs: DataFrame, recall: float = 0.98) -> tuple[CharacterNet,
     found = docs.select("text").mapInArrow(_findings, "window string, label bigint").distinct()
     order = [F.xxhash64("window"), "window"]
     rows = [found.where(F.col("label") == k).orderBy(order).limit(TRAINING_FINDINGS).collect() for k in (0, 1)]
-    if min(map(len, rows)) < 20:
+    if len(rows[0]) < 20:
         return None
-    windows, labels = [r[0] for part in rows for r in part], np.array([float(r[1]) for part in rows for r in part])
-    codes, held = encode(windows, BEFORE + INSIDE), np.arange(len(labels)) % 4 == 0
+    harmless, secret = ([r[0] for r in part] for part in rows)
+    secret += generated_secrets([(harmless * (1 + 600 // len(harmless)))[i][:BEFORE] for i in range(max(600, len(harmless)))])
+    labels = np.repeat([0.0, 1.0], [len(harmless), len(secret)])
+    codes, held = encode(harmless + secret, BEFORE + INSIDE), np.random.default_rng(6).random(len(labels)) < 0.25
     net = CharacterNet(BEFORE)
     net.fit(codes[~held], labels[~held])
     net.calibrate(codes[held], labels[held])
@@ -85,13 +121,15 @@ def _all_spans(texts: list[str], detector) -> list[tuple[list[Span], list[Span]]
     known = [pattern_spans(text) for text in texts]
     if detector is None:
         return [(spans, spans) for spans in known]
-    rows = [(i, *found) for i, text in enumerate(texts) for found in candidates(text, known[i])]
+    rows = [(i, start, end) for i, text in enumerate(texts) for start, end, covered in candidates(text, known[i]) if not covered]
     whole = [list(spans) for spans in known]
     if rows:
         net, threshold = detector
-        likely = net.probability(encode([r[3] for r in rows], BEFORE + INSIDE)) >= threshold
-        for (i, start, end, _, covered), secret in zip(rows, likely.tolist(), strict=True):
-            if secret and not covered:
+        parts = [windows(texts[i][max(0, start - BEFORE) : start], texts[i][start:end]) for i, start, end in rows]
+        scores = net.probability(encode([window for part in parts for window in part], BEFORE + INSIDE))
+        highest = np.maximum.reduceat(scores, np.cumsum([0, *map(len, parts)])[:-1])
+        for (i, start, end), secret in zip(rows, (highest >= threshold).tolist(), strict=True):
+            if secret:
                 whole[i].append((start, 3, end))
     return [(base, sorted(spans)) for base, spans in zip(known, whole, strict=True)]
 

@@ -84,6 +84,19 @@ def test_secrets(spark):
     assert clean[2] is None and clean[4] == "[secret]" and KEY not in clean[1]
 
 
+def test_secrets_of_other_formats(spark):
+    # Made-up tokens for the test; no such keys exist.
+    pick = np.random.default_rng(2)
+    letters = list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789")
+    made = ["".join(pick.choice(letters, 36)) for _ in range(40)]
+    tokens = [f"ghp_{m}" if i % 2 else "/home/user/projects/reports/archive/backup/" + m for i, m in enumerate(made)]
+    rows = [(i, f"then we used {token} for the job") for i, token in enumerate(tokens)]
+    rows += [(100 + i, f"see /home/user/reports/part/{i}/summary.txt or {10**16 + i * 977} there") for i in range(60)]
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert sum("learned:13:" in found[i] for i in range(40)) >= 36
+    assert sum("learned" in found[100 + i] for i in range(60)) <= 1
+
+
 def test_pieces_decode_to_the_text():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
