@@ -34,7 +34,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A word can depend on so many characters after it: the two letters after an apostrophe.
 _LOOKAHEAD = 2
 #: So many words and units are held.
-_MOST = 600_000
+_MOST = 300_000
 _NEXT = 1 << 32
 _PACKED = [Struct(f"<{n}I") for n in range(32)]
 _BATCH_BYTES = 4 << 20
