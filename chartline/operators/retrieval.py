@@ -132,19 +132,27 @@ def _norm(v: Column) -> Column:
     return F.sqrt(F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
+def _nonzero_norm(v: str, zero_matches: bool) -> Column:
+    """The norm, with 1 for that of zero vectors if these count; they are then at distance 1 from all others."""
+    norm = _norm(F.col(v))
+    return F.when(norm == 0, F.lit(1.0)).otherwise(norm) if zero_matches else norm
+
+
 def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def index_blocks(index: DataFrame, block_size: int = BLOCK_SIZE, payload: str | None = None) -> tuple[DataFrame, DataFrame]:
+def index_blocks(
+    index: DataFrame, block_size: int = BLOCK_SIZE, payload: str | None = None, zero_matches: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Pack each encounter's usable vectors into blocks of about ``block_size``.
 
-    Vectors that are null or all zeros are not candidates. Block numbers come from a hash of
+    Null vectors are not candidates, and those all zeros only with ``zero_matches``. Block numbers come from a hash of
     the vector id modulo the encounter's block count, so blocking needs only a per-encounter
     count (a partial aggregate), never a sort of a large encounter. Returns the blocks and
     the block count per encounter.
     """
-    usable = index.where(F.col("embedding").isNotNull()).withColumn("_norm", _norm(F.col("embedding"))).where(F.col("_norm") > 0)
+    usable = index.where(F.col("embedding").isNotNull()).withColumn("_norm", _nonzero_norm("embedding", zero_matches)).where(F.col("_norm") > 0)
     counts = usable.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("_n"))
     per_encounter = counts.select(
         "encounter_id", F.greatest(F.ceil(F.col("_n") / F.lit(float(block_size))), F.lit(1)).cast("long").alias("_blocks")
@@ -188,15 +196,13 @@ def _different_bits(a: Column, b: Column) -> Column:
 
 
 def _search(
-    requests: DataFrame, index: DataFrame, k: int, block_size: int, zero_query_matches: bool = False, rescored: int | None = None
+    requests: DataFrame, index: DataFrame, k: int, block_size: int, zero_matches: bool = False, rescored: int | None = None
 ) -> DataFrame:
     """Best ``k`` per request; with ``rescored``, only that many of a block's vectors, the nearest by code, are scored."""
     if rescored:
         index = index.withColumn("_code", _codes(F.col("embedding")))
-    blocks, per_encounter = index_blocks(index, block_size, "_code" if rescored else None)
-    q = requests.where(F.col("embedding").isNotNull()).withColumn("_qnorm", _norm(F.col("embedding")))
-    if zero_query_matches:
-        q = q.withColumn("_qnorm", F.when(F.col("_qnorm") > 0, F.col("_qnorm")).otherwise(F.lit(1.0)))
+    blocks, per_encounter = index_blocks(index, block_size, "_code" if rescored else None, zero_matches)
+    q = requests.where(F.col("embedding").isNotNull()).withColumn("_qnorm", _nonzero_norm("embedding", zero_matches))
     q = q.where(F.col("_qnorm") > 0).select("request_id", "encounter_id", F.col("embedding").alias("_q"), "_qnorm")
     if rescored:
         q = q.withColumn("_qcode", _codes(F.col("_q")))
@@ -234,21 +240,20 @@ def _search(
 
 
 def nearest(
-    requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE, zero_query_matches: bool = False
+    requests: DataFrame, index: DataFrame, k: int = 3, block_size: int = BLOCK_SIZE, zero_matches: bool = False
 ) -> DataFrame:
     """The ``k`` nearest index vectors of the request's own encounter by cosine distance.
 
     ``requests`` has ``request_id``, ``encounter_id`` and ``embedding``; ``index`` has
     ``vec_id``, ``encounter_id`` and ``embedding``. Distance is 1 minus cosine similarity in
     double; ranking uses the distance rounded to 6 decimals, ties by smaller ``vec_id``.
-    A null question vector has no candidates; a zero one has none either, unless
-    ``zero_query_matches``, where it is at distance 1 from every candidate (a question with
-    no words still gets its encounter's documents).
+    Null vectors match nothing; zero ones neither, unless ``zero_matches``, where they are at
+    distance 1 from all others: a question or a document without words is then still found.
 
     Each request is fanned out over its encounter's block numbers and joined to the blocks
     on (encounter, block), so the blocks of a large encounter are scored in separate tasks.
     """
-    return _search(requests, index, k, block_size, zero_query_matches)
+    return _search(requests, index, k, block_size, zero_matches)
 
 
 def approx_nearest(requests: DataFrame, index: DataFrame, k: int = 3, rescored: int = 32, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chartline.operators import chronology as chron
 from chartline.operators import quality, rollups
 from chartline.operators.ordering import number_rows
+from chartline.operators.packing import LIMIT, packed_sources
 from chartline.session import new_run_dir, path_join
 from chartline.sources.csv_io import read_records_csv, write_records_csv
 from chartline.sources.tables import read_table, require_columns, scan_table
@@ -348,6 +349,16 @@ def latest_document_revisions_job(spark: SparkSession, data_dir: str) -> DataFra
     return quality.latest_revisions(_docs(spark, data_dir))
 
 
+def case_sources(spark: SparkSession, data_dir: str, limit: int = LIMIT) -> DataFrame:
+    """The current revision of every document, as one source of bounded texts for each encounter."""
+    return packed_sources(chronology_of(quality.latest_revisions(_docs(spark, data_dir))), limit)
+
+
+def pack_case_prompts_job(spark: SparkSession, data_dir: str, limit: int = LIMIT) -> DataFrame:
+    """Each encounter's whole chronology in numbered texts that fit a model's input limit."""
+    return case_sources(spark, data_dir, limit)
+
+
 def _rows_for_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _docs(spark, data_dir).withColumn("content_key", F.sha2(F.to_json("content"), 256))
     keep = ("document_id", "mrn", "encounter_id", "doc_type", "author", "created_at", "source_system", "content_key")
@@ -361,7 +372,7 @@ def late_documents_job(spark: SparkSession, data_dir: str, lag_days: float = 7.0
 
 def approx_ingest_lag_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of ingest delay per source system."""
-    return rollups.approx_lag_quantiles(quality.late_rows(_rows_for_lag(spark, data_dir), 0.0))
+    return rollups.approx_lag_quantiles(quality.ingest_lags(_rows_for_lag(spark, data_dir)))
 
 
 def approx_distinct_patients_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:

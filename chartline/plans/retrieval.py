@@ -104,7 +104,7 @@ def text_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_encounter_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One searchable document per encounter from its discharge-table cells."""
-    return tables.assemble_documents(_notes(spark, data_dir))
+    return tables.assemble_documents(_notes(spark, data_dir)).drop("n_rows")
 
 
 def list_encounters_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def answer_questions(
         q_emb.select("request_id", "encounter_id", "embedding"),
         idx.select("vec_id", "encounter_id", "embedding"),
         k=k,
-        zero_query_matches=True,
+        zero_matches=True,
     )
     hits = hits.join(idx.select("vec_id", "document"), "vec_id")
     ctx = rt.build_context(distinct_valid.select("request_id", "encounter_id", "question"), hits, text_col="document")

@@ -140,7 +140,7 @@ def test_wordless_question_still_gets_its_encounter_document(spark):
     index = spark.createDataFrame([("doc_E1", "E1", [0.6, 0.8])], "vec_id string, encounter_id string, embedding array<float>")
     reqs = spark.createDataFrame([(1, "E1", [1.0, 0.0]), (2, "E1", [0.0, 0.0])], "request_id long, encounter_id string, embedding array<float>")
     strict = {r.request_id for r in rt.nearest(reqs, index).collect()}
-    lenient = {(r.request_id, r.vec_id) for r in rt.nearest(reqs, index, zero_query_matches=True).collect()}
+    lenient = {(r.request_id, r.vec_id) for r in rt.nearest(reqs, index, zero_matches=True).collect()}
     assert strict == {1}
     assert lenient == {(1, "doc_E1"), (2, "doc_E1")}
 
