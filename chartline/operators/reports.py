@@ -108,6 +108,11 @@ def _order_key(prefix: str = "") -> Column:
     )
 
 
+def day_label() -> Column:
+    """The heading of a fact's day."""
+    return F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(UNCLEAR)).alias("day_label")
+
+
 def timeline_facts(chron: DataFrame) -> DataFrame:
     """One row per fact: a sentence of a chronology row, with its day and timeline order.
 
@@ -139,7 +144,7 @@ def daily_timeline(facts: DataFrame) -> DataFrame:
     return grouped.select(
         "encounter_id",
         "day",
-        F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(UNCLEAR)).alias("day_label"),
+        day_label(),
         F.transform("_facts", lambda f: F.struct(f["document_id"].alias("document_id"), f["sentence"].alias("sentence"))).alias(
             "facts"
         ),
@@ -419,7 +424,8 @@ def diagnosis_cooccurrence(representation: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _label_regex(label: str) -> str:
+def label_regex(label: str) -> str:
+    """A pattern whose first group is the value after this label, up to the end of its line or sentence or the next label."""
     others = "|".join(lbl.replace(" ", r"\s+") for _, lbl in HEADER_LABELS)
     lbl = label.replace(" ", r"\s+")
     return (
@@ -434,7 +440,7 @@ def header_values(chron: DataFrame) -> DataFrame:
     rows = chron.where(F.col("encounter_id").isNotNull() & F.col("content").isNotNull())
     cols = []
     for field, label in HEADER_LABELS:
-        raw = F.regexp_extract(F.col("content"), _label_regex(label), 1)
+        raw = F.regexp_extract(F.col("content"), label_regex(label), 1)
         value = F.regexp_replace(strip_ws(raw), r"\.$", "")
         cols.append(F.when(F.length(value) > 0, value).alias(field))
     return rows.select("encounter_id", "document_id", "timestamp", "segment_no", "content", *cols)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.operators import reports as rp
+from chartline.operators.quality import revision_order
 from chartline.plans.chronology import chronology_of
 from chartline.session import new_run_dir, path_join, reports_dir
 from chartline.sources.reports import read_reports, write_reports
@@ -74,6 +75,26 @@ def daily_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.daily_timeline(_facts_only(spark, data_dir))
 
 
+def case_changes_job(spark: SparkSession, data_dir: str, since: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Facts added to each case's timeline after ``since``, and facts withdrawn from it.
+
+    Compares what the documents ingested up to then said with what all say now. Only documents whose
+    current revision is another one are read for facts.
+    """
+    docs = read_table(spark, data_dir, DOCS)
+    row, order = F.struct(*docs.columns), revision_order(docs.columns)
+    then = F.col("created_at") <= F.lit(since).cast("timestamp_ntz")
+    revisions = docs.groupBy("document_id").agg(F.max_by(row, F.when(then, order)).alias("removed"), F.max_by(row, order).alias("added"))
+    revisions = materialize(spark, revisions.where("not removed <=> added"), path_join(new_run_dir(spark, "case_changes"), "revisions"))
+
+    def facts(change: str) -> DataFrame:
+        found = rp.timeline_facts(chronology_of(revisions.where(F.col(change).isNotNull()).select(f"{change}.*")))
+        return found.select("encounter_id", rp.day_label(), "document_id", "sentence", F.lit(change).alias("change"))
+
+    both = facts("removed").unionByName(facts("added")).groupBy("encounter_id", "day_label", "document_id", "sentence")
+    return both.agg(F.min("change").alias("change"), F.count("*").alias("sides")).where("sides = 1").drop("sides")
+
+
 def timeline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markdown timeline per encounter, written as one report per encounter under kind 'timeline'."""
     inputs = ReportInputs(spark, data_dir, "timeline_report")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chartline.functions.text import strip_ws
 from chartline.operators import retrieval as rt
 from chartline.operators import tables
+from chartline.operators.similarity import mean_vectors, most_similar
 from chartline.session import new_run_dir, path_join
 from chartline.sources.tables import read_table, scan_table
 
@@ -172,6 +173,12 @@ def approx_nearest_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.join(index.select("vec_id", "chunk_text"), "vec_id").select("request_id", "rank", "vec_id", "distance", "chunk_text")
 
 
+def similar_encounters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five encounters most similar to each, by the mean of their chunks' vectors."""
+    similar = most_similar(mean_vectors(read_table(spark, data_dir, DVECS), "encounter_id"), k=5)
+    return similar.withColumnRenamed("id", "encounter_id")
+
+
 def nearest_chunks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question vector, the three nearest chunks of its own encounter."""
     return _chunk_hits(spark, data_dir, _vector_requests(spark, data_dir))
