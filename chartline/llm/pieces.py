@@ -30,17 +30,19 @@ from chartline.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-_MOST_VARIANTS = 400_000
+_MOST_VARIANTS = 1_200_000
 #: Words up to this length are merged in arrays, so many together.
 _WIDTH, _TOGETHER = 24, 8192
 _NEVER = 1 << 40
+_BATCH_BYTES = 4 << 20
+_ALL = (1 << 64) - 1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 #: A word and the numbers of its skipped candidate merges.
 Variant = tuple[str, tuple[int, ...]]
 
 
-class PieceCoder(dict):
+class PieceCoder:
     """Encodes texts with the pieces of a merge-type model.
 
     ``dropout`` is the share of candidate merges skipped and ``key`` picks which. Holds the ids
@@ -75,14 +77,17 @@ class PieceCoder(dict):
 
     def forget(self) -> None:
         """Hold nothing. Variants are numbered from 0; a word or its last variant and next skip lead to a number."""
-        self.clear()
         self.variants: list[Variant] = []
         self.coded: list[bytes] = []
         self.candidates = np.zeros(0, np.int64)
+        self.used = np.zeros(0, np.uint64)
         self.number: dict[str | int, int] = {}
 
     def merged(self, word: str, skips: tuple[int, ...] = ()) -> tuple[list[str], int]:
-        """The word's pieces and number of candidates: an agenda of merges, best rank first, then leftmost."""
+        """The word's pieces and number of candidates: an agenda of merges, best rank first, then leftmost.
+
+        ``_learn_short`` does the same for many words at once.
+        """
         n, seen, skipped = len(word), 0, set(skips)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda: list[tuple[float, int, int, int]] = []
@@ -114,29 +119,41 @@ class PieceCoder(dict):
             i = after[i]
         return found, seen
 
-    def _spelt(self, variant: Variant) -> tuple[bytes, int]:
-        """The ids and number of candidates of one variant; characters without a piece are spelt in bytes."""
+    def _spelt(self, variant: Variant) -> tuple[bytes, int, int]:
+        """The ids, number of candidates and used ones (all, to be safe) of one variant; characters without a piece are spelt in bytes."""
         ids: list[int] = []
         found, seen = self.merged(*variant)
         for piece in found:
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes(), seen
+        return np.array(ids, np.int32).tobytes(), seen, _ALL
 
     def learn(self, variants: list[Variant]) -> list[int]:
         """Hold these new variants and give their numbers. Short words run their agendas side by side in arrays."""
         short, first = [], len(self.variants)
+        coded: dict[Variant, tuple[bytes, int, int]] = {}
         for variant in variants:
             if len(variant[0]) <= _WIDTH and "\0" not in variant[0]:
                 short.append(variant)
             else:
-                self[variant] = self._spelt(variant)
+                coded[variant] = self._spelt(variant)
         short.sort(key=lambda variant: len(variant[0]))
         for low in range(0, len(short), _TOGETHER):
-            self._learn_short(short[low : low + _TOGETHER])
+            part = short[low : low + _TOGETHER]
+            coded.update(zip(part, self._learn_short(part), strict=True))
+        self.variants += variants
+        found = [coded[variant] for variant in variants]
+        self.coded += [ids for ids, _, _ in found]
+        self.candidates = np.r_[self.candidates, np.array([seen for _, seen, _ in found], np.int64)]
+        self.used = np.r_[self.used, np.array([used for _, _, used in found], np.uint64)]
+        return list(range(first, len(self.variants)))
+
+    def repeat(self, variants: list[Variant], alike: list[int]) -> list[int]:
+        """Hold new variants that come out like these numbers."""
+        first = len(self.variants)
         self.variants += variants
-        self.coded += [self[variant][0] for variant in variants]
-        self.candidates = np.r_[self.candidates, np.array([self[variant][1] for variant in variants], np.int64)]
+        self.coded += [self.coded[i] for i in alike]
+        self.candidates, self.used = (np.r_[column, column[alike]] for column in (self.candidates, self.used))
         return list(range(first, len(self.variants)))
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,18 +163,19 @@ class PieceCoder(dict):
         fits = (self.pairs[0][at] == keys) & (left >= 0) & (right >= 0)
         return np.where(fits, self.pairs[1][at], _NEVER), self.pairs[2][at]
 
-    def _learn_short(self, variants: list[Variant]) -> None:
+    def _learn_short(self, variants: list[Variant]) -> Iterator[tuple[bytes, int, int]]:
         """The same for words of rising length: each round does every word's best merge."""
         words = [word for word, _ in variants]
         n, width, most = len(words), len(words[-1]), max(len(skips) for _, skips in variants)
         skipped = np.array([skips + (-1,) * (most - len(skips)) for _, skips in variants], np.int64).reshape(n, most)
-        seen = np.zeros(n, np.int64)
+        seen, used = np.zeros(n, np.int64), np.zeros(n, np.uint64)
         codes = np.array(words, f"<U{width}").view(np.uint32).reshape(n, width)
         ids = np.full((n, width + 1), -1, np.int64)
         ids[:, :-1] = self.letters[codes]
         after = np.tile(np.arange(1, width + 2), (n, 1))
         before = np.tile(np.arange(-1, width), (n, 1))
         rank, merged = np.full((n, width), _NEVER), np.zeros((n, width), np.int64)
+        number = np.zeros((n, width), np.int64)
 
         def propose(row: np.ndarray, start: np.ndarray) -> None:
             middle = after[row, start]
@@ -165,17 +183,22 @@ class PieceCoder(dict):
             fits = found < _NEVER
             if most:
                 found = np.where((skipped[row] == seen[row, None]).any(1), _NEVER, found)
+            number[row, start] = seen[row]
             seen[row] += fits
             rank[row, start], merged[row, start] = found, piece
 
-        for place in range(width):
-            row = np.flatnonzero(codes[:, place])
-            propose(row, np.full(len(row), place))
+        found, piece = self._candidates(ids[:, : width - 1], ids[:, 1:width])
+        fits = found < _NEVER
+        place = np.cumsum(fits, 1) - fits
+        for skip in skipped.T:
+            found[place == skip[:, None]] = _NEVER
+        rank[:, :-1], merged[:, :-1], number[:, :-1], seen = found, piece, place, fits.sum(1)
         row = np.arange(n)
         while len(row):
             start = rank[row].argmin(1)
             live = rank[row, start] < _NEVER
             row, start = row[live], start[live]
+            used[row] |= np.uint64(1) << np.minimum(number[row, start], 63).astype(np.uint64)
             middle = after[row, start]
             end = after[row, middle]
             ids[row, start], ids[row, middle] = merged[row, start], -1
@@ -189,8 +212,8 @@ class PieceCoder(dict):
         flat = ids[:, :-1][left].astype(np.int32).tobytes()
         ends = (np.cumsum(left.sum(1)) * 4).tolist()
         low = 0
-        for variant, high, odd, count in zip(variants, ends, unknown.tolist(), seen.tolist(), strict=True):
-            self[variant] = self._spelt(variant) if odd else (flat[low:high], count)
+        for variant, high, odd, count, merges in zip(variants, ends, unknown.tolist(), seen.tolist(), used.tolist(), strict=True):
+            yield self._spelt(variant) if odd else (flat[low:high], count, merges)
             low = high
 
     def _gaps(self, streams: np.ndarray, turn: np.ndarray) -> np.ndarray:
@@ -219,9 +242,14 @@ class PieceCoder(dict):
                 return numbers
             keys, inverse = np.unique(numbers[place] << 8 | skip, return_inverse=True)
             keys = keys.tolist()
-            new = [key for key in keys if key not in self.number]
-            wanted = [(word, (*skips, key & 255)) for key in new for word, skips in [self.variants[key >> 8]]]
-            self.number.update(zip(new, self.learn(wanted), strict=True))
+            new = np.array([key for key in keys if key not in self.number], np.int64)
+            # A candidate that is never merged changes nothing when it is skipped.
+            idle = (self.used[new >> 8] >> np.minimum(new & 255, 63).astype(np.uint64)) & np.uint64(1) == 0
+            for part, hold in ((new[idle], self.repeat), (new[~idle], self.learn)):
+                part = part.tolist()
+                wanted = [(word, (*skips, key & 255)) for key in part for word, skips in [self.variants[key >> 8]]]
+                alike = [[key >> 8 for key in part]] if hold == self.repeat else []
+                self.number.update(zip(part, hold(wanted, *alike), strict=True))
             numbers[place] = np.array([self.number[key] for key in keys])[inverse]
             turn += np.uint64(1)
             skip = skip + 1 + self._gaps(streams[place], turn)
@@ -230,7 +258,7 @@ class PieceCoder(dict):
         """Each text's ids as 32-bit integers. A literal word mark is spelt in bytes."""
         mark = np.array([self.bytes[b] for b in SPACE.encode()], np.int32).tobytes()
         parts = [[self.words.findall(p.replace(" ", SPACE)) for p in (" " + t).split(SPACE)] if t else [] for t in texts]
-        if len(self) > _MOST_VARIANTS:
+        if len(self.variants) > _MOST_VARIANTS:
             self.forget()
         counts = [sum(map(len, part)) for part in parts]
         flat = [w for part in parts for words in part for w in words]
@@ -254,7 +282,7 @@ def _coded(file: str, dropout: float, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(file), "rb") as f:
             coder = PieceCoder(f.read(), dropout, key)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _BATCH_BYTES):
             texts = batch.column("text").fill_null("").to_pylist()
             coded = [np.frombuffer(ids, np.int32) for ids in coder.encode_all(texts)]
             lossless = [coder.decode(ids) == t for ids, t in zip(coded, texts, strict=True)]
