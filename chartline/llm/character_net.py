@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 #: Printable ASCII characters have codes of their own; all others share one.
@@ -16,20 +18,20 @@ def encode(windows: list[str], length: int) -> np.ndarray:
 
 
 class CharacterNet:
-    """Scores windows of text: embedding, convolution, maxima of both halves, logistic output.
+    """Scores windows of text: embedding, convolution, maxima of each part, logistic output.
 
-    The halves are what stands before a candidate and the candidate itself, ``before`` being
-    the length of the first. ``scale`` and ``shift`` calibrate the score to a probability.
+    The parts are what stands before a candidate, the candidate itself and what follows, and
+    ``borders`` are where the later ones start. ``scale`` and ``shift`` calibrate the score to a probability.
     """
 
-    def __init__(self, before: int, seed: int = 3) -> None:
+    def __init__(self, borders: tuple[int, ...], seed: int = 3) -> None:
         chance = np.random.default_rng(seed)
-        self.before = before
+        self.cuts = [border - _WIDTH // 2 for border in borders]
         self.weights = {
             "embed": chance.normal(0, 0.5, (_SYMBOLS, _DEPTH)),
             "filters": chance.normal(0, 0.3, (_WIDTH * _DEPTH, _FILTERS)),
             "level": np.zeros(_FILTERS),
-            "out": chance.normal(0, 0.2, 2 * _FILTERS),
+            "out": chance.normal(0, 0.2, (len(borders) + 1) * _FILTERS),
             "bias": np.zeros(1),
         }
         self.scale, self.shift = 1.0, 0.0
@@ -39,8 +41,7 @@ class CharacterNet:
         places = np.arange(count)[:, None] + np.arange(_WIDTH)
         patches = w["embed"][codes[:, places]].reshape(len(codes), count, -1)
         active = np.maximum(patches @ w["filters"] + w["level"], 0)
-        cut = self.before - _WIDTH // 2
-        tops = np.stack([active[:, :cut].argmax(1), active[:, cut:].argmax(1) + cut], 1)
+        tops = np.stack([active[:, a:b].argmax(1) + a for a, b in pairwise([0, *self.cuts, count])], 1)
         pooled = np.take_along_axis(active, tops, 1)
         return pooled.reshape(len(codes), -1) @ w["out"] + w["bias"][0], pooled, tops, places
 
@@ -56,9 +57,9 @@ class CharacterNet:
                 rows = order[low : low + batch]
                 logit, pooled, tops, places = self._forward(codes[rows])
                 error = weight[rows] * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[rows]) / len(rows)
-                back = error[:, None, None] * w["out"].reshape(2, _FILTERS) * (pooled > 0)
+                back = error[:, None, None] * w["out"].reshape(-1, _FILTERS) * (pooled > 0)
                 symbols = codes[rows][np.arange(len(rows))[:, None, None, None], places[tops]]
-                patches = w["embed"][symbols].reshape(len(rows), 2, _FILTERS, -1)
+                patches = w["embed"][symbols].reshape(len(rows), len(self.cuts) + 1, _FILTERS, -1)
                 slope = {
                     "out": pooled.reshape(len(rows), -1).T @ error,
                     "bias": np.array([error.sum()]),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from chartline.llm.flat import pieces, shingles, unique_by_text
+from chartline.llm.flat import SHINGLE_WORDS, pieces, shingles, unique_by_text, word_hashes
 from chartline.sources.tables import read_table
 
 BLOCK_BYTES = 64 << 20
@@ -27,8 +27,9 @@ _FILTER_BITS = 22
 class ItemBlock:
     """A bounded block of test items: their shingles and the sketch that finds them."""
 
-    def __init__(self, ids: list, texts: list[str | None], containment: float) -> None:
-        values, starts = unique_by_text(*shingles(pa.array(texts, pa.string())))
+    def __init__(self, ids: list, texts: list[str | None], containment: float, words: int = SHINGLE_WORDS) -> None:
+        values, starts = unique_by_text(*shingles(pa.array(texts, pa.string()), words))
+        self.words = words
         self.ids, self.size = ids, np.diff(starts)
         owner = np.repeat(np.arange(len(ids)), self.size)
         order = np.argsort(values, kind="stable")
@@ -69,12 +70,12 @@ def contained_items(
     text: str = "text",
 ) -> DataFrame:
     """Pairs of a document and a test item of whose distinct shingles it holds at least
-    ``containment``: ``(doc_id, item_id, item_shingles, shared, containment)``.
+    ``containment``: ``(doc_id, item_id, item_words, item_shingles, shared, containment)``.
 
-    Shingles take five lower-cased words. Items are handled in blocks of bounded size, each
+    Shingles take five lower-cased words, or all of an item with fewer. ``item_words`` tells such items, as
+    a few words also stand in documents that have nothing to do with the item. Items are handled in blocks of bounded size, each
     sent to every task once, so documents are never shuffled; more items mean more blocks.
-    Null and empty texts match nothing. An item of fewer than five words matches only a
-    document made of just these words. Repeated documents and items each give their own row.
+    Null and empty texts match nothing. Repeated documents and items each give their own row.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
@@ -82,7 +83,7 @@ def contained_items(
     blocks = total // BLOCK_BYTES + 1
     cut = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
     id_type, item_type = docs.schema[doc_id].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, item_id {item_type}, item_shingles bigint, shared bigint, containment double"
+    schema = f"doc_id {id_type}, item_id {item_type}, item_words bigint, item_shingles bigint, shared bigint, containment double"
     kind = to_arrow_type(items.schema["item_id"].dataType)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = None
@@ -96,17 +97,21 @@ def contained_items(
 
 def _search(block, containment: float, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = ItemBlock(*block.value, containment)
-        if not len(held.probes):
-            return
-        names = ["doc_id", "item_id", "item_shingles", "shared", "containment"]
+        ids, texts = block.value
+        lengths = np.diff(word_hashes(pa.array(texts, pa.string()))[1])
+        by_words = []
+        for words in np.unique(np.minimum(lengths[lengths > 0], SHINGLE_WORDS)).tolist():
+            own = np.flatnonzero(np.minimum(lengths, SHINGLE_WORDS) == words)
+            by_words.append((own, ItemBlock([ids[i] for i in own], [texts[i] for i in own], containment, words)))
+        names = ["doc_id", "item_id", "item_words", "item_shingles", "shared", "containment"]
         for batch in pieces(batches, "text"):
-            docs, items, shared = held.matches(*shingles(batch.column("text")))
-            if len(docs):
-                size = held.size[items]
-                ids = pa.array([held.ids[i] for i in items], kind)
-                columns = [batch.column("doc_id").take(pa.array(docs)), ids, pa.array(size), pa.array(shared), pa.array(shared / size)]
-                yield pa.RecordBatch.from_arrays(columns, names)
+            for own, held in by_words:
+                docs, items, shared = held.matches(*shingles(batch.column("text"), held.words))
+                if len(docs):
+                    size = held.size[items]
+                    found = pa.array([held.ids[i] for i in items], kind)
+                    counts = [pa.array(x) for x in (lengths[own[items]], size, shared, shared / size)]
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(docs)), found, *counts], names)
 
     return run
 

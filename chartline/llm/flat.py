@@ -97,7 +97,7 @@ def shingles(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     total = np.zeros(len(hashed), np.uint64)
     for k in range(words):
         part = np.zeros(len(hashed), np.uint64)
-        part[: len(hashed) - k] = hashed[k:]
+        part[: max(0, len(hashed) - k)] = hashed[k:]
         total = total * np.uint64(_BASE) + np.where(left > k, part, np.uint64(0))
     whole = (left >= words) | ((counts[owner] < words) & (left == counts[owner]))
     return mix(total[whole]), np.r_[0, np.cumsum(np.where(counts >= words, counts - words + 1, np.minimum(counts, 1)))]

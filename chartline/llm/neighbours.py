@@ -138,11 +138,22 @@ def build_graph(points: np.ndarray, batch: int = 256) -> tuple[np.ndarray, np.nd
     return edges, starts
 
 
+def _distances(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Euclidean distances; those whose squares leave the range of numbers are found at unit size."""
+    between = points / 2 - queries / 2
+    with np.errstate(over="ignore", under="ignore"):
+        plain = np.sqrt(((points - queries) ** 2).sum(2))
+    largest = np.abs(between).max(2)
+    extreme = (largest > 0) & ((largest > 1e150) | (largest < 1e-140))
+    unit = np.where(extreme, largest, 1.0)
+    return np.where(extreme, 2 * unit * np.sqrt(((between / unit[..., None]) ** 2).sum(2)), plain)
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups(batches, ["size", "shard"]):
         size, shard = group.column("size")[0].as_py(), group.column("shard")[0].as_py()
         vectors = np.array(group.column("vector").combine_chunks().flatten()).reshape(-1, size)
-        edges, starts = build_graph(vectors.astype(np.float32))
+        edges, starts = build_graph(vectors / np.abs(vectors).max())
         columns = [[size], [shard], [vectors.astype(np.float64).tobytes()], [edges.astype(np.int32).tobytes()], [starts.astype(np.int32).tobytes()]]
         arrays = [pa.array(c) for c in columns] + [pa.array([group.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))]
         yield pa.RecordBatch.from_arrays(arrays, ["size", "shard", "vectors", "edges", "starts", "ids"])
@@ -156,9 +167,11 @@ def _search(k: int):
                 edges = np.frombuffer(row["edges"], np.int32).reshape(-1, DEGREE)
                 queries = np.array([q["vector"] for q in row["queries"]], np.float64)
                 starts = np.frombuffer(row["starts"], np.int32)
-                found, gaps = beam_search(points.astype(np.float32), edges, starts, queries.astype(np.float32), max(QUERY_BEAM, 4 * k))
+                # At unit size no square is too large or small for the search.
+                unit = max(np.abs(points).max(), np.abs(queries).max())
+                found, gaps = beam_search(points / unit, edges, starts, queries / unit, max(QUERY_BEAM, 4 * k))
                 found = np.minimum(found, len(points) - 1)
-                exact = np.sqrt(((points[found] - queries[:, None, :]) ** 2).sum(2))
+                exact = _distances(points[found], queries[:, None, :])
                 exact[gaps == np.inf] = np.inf
                 rows = []
                 for query, nodes, scores in zip(row["queries"], found, exact, strict=True):

@@ -38,7 +38,7 @@ _FORMATS = (
     ("ghp_", _ALL, 36), ("sk_live_", _ALL, 24), ("xoxb-", _ALL + "-", 48), ("AIza", _ALL + "_-", 35), ("glpat-", _ALL + "_-", 20),
     ("npm_", _ALL, 36), ("eyJ", _ALL + "_-.", 120), ("", _ALL + "+/", 40), ("", _ALL, 24), ("", _LETTERS, 32),
 )
-BEFORE, INSIDE = 32, 48
+BEFORE, INSIDE, AFTER = 32, 48, 16
 #: The network is trained on this many distinct findings of each label at most.
 TRAINING_FINDINGS = 3000
 
@@ -57,11 +57,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def windows(before: str, token: str) -> list[str]:
-    """The token in overlapping parts, each after the text before the token."""
-    before = before[-BEFORE:].rjust(BEFORE)
+def windows(before: str, token: str, after: str) -> list[str]:
+    """The token in overlapping parts, each between the texts before and after the token."""
+    before, after = before[-BEFORE:].rjust(BEFORE), after[:AFTER].ljust(AFTER)
     last = max(0, len(token) - INSIDE)
-    return [(before + token[at : at + INSIDE].ljust(INSIDE)).replace("\0", " ") for at in [*range(0, last, INSIDE // 2), last]]
+    return [(before + token[at : at + INSIDE].ljust(INSIDE) + after).replace("\0", " ") for at in [*range(0, last, INSIDE // 2), last]]
 
 
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, int, bool]]:
@@ -78,38 +78,52 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start, end, known in candidates(text, pattern_spans(text)) if text else ():
                 mail = "@" in (text[start - 1 : start], text[end : end + 1])
                 if known or mail or _HARMLESS.fullmatch(text, start, end):
-                    found = windows(text[max(0, start - BEFORE) : start], text[start:end])
+                    found = windows(text[max(0, start - BEFORE) : start], text[start:end], text[end : end + AFTER])
                     rows |= {(window, int(known)) for window in (found[:1] if known else found)}
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*sorted(rows), strict=True)], ["window", "label"])
 
 
 def generated_secrets(contexts: list[str]) -> list[str]:
-    """Windows of a generated secret after each of these texts, every third at the end of a path."""
+    """A generated secret in the place of the token of each of these windows, every third at the end of a path."""
     chance, found = random.Random(5), []
-    for i, before in enumerate(contexts):
+    for i, context in enumerate(contexts):
+        before, after = context[:BEFORE], context[BEFORE + INSIDE :]
         start, letters, length = _FORMATS[i % len(_FORMATS)]
         secret = start + "".join(chance.choices(letters, k=length))
-        found.append(chance.choice(windows(before, secret)) if i % 3 else windows(before, "/srv/data/files/" * 3 + secret)[-1])
+        secret = secret if i % 3 else "/srv/data/files/" * 3 + secret
+        found.append(windows(before, secret, after)[-1] if i % 3 == 0 else chance.choice(windows(before, secret, after)))
     return found
 
 
-def train_detector(docs: DataFrame, recall: float = 0.98) -> tuple[CharacterNet, float] | None:
-    """The network and its threshold, or None where the texts have fewer than 20 harmless tokens.
+def generated_harmless() -> list[str]:
+    """Windows of long tokens that are no secrets: paths, names, dates, versions and numbers. They are the
+    same for all texts, so that a network is trained however few such tokens these hold."""
+    chance, found = random.Random(8), []
+    for i in range(300):
+        words = ["".join(chance.choices("aeioulnrstdmkp", k=chance.randint(2, 9))) for _ in range(8)]
+        numbers = [str(chance.randrange(10 ** chance.randint(1, 8))) for _ in range(8)]
+        parts = (words, numbers, [x for pair in zip(words, numbers, strict=True) for x in pair], [word.title() for word in words])[i % 4]
+        token = chance.choice("/._-+").join(parts)[: chance.randint(16, 60)]
+        found.append(windows(" ".join(words[::-1]) + " ", token, chance.choice((" ", ".", ", ", "\n")) + " ".join(words)))
+    return [window for part in found for window in part]
+
+
+def train_detector(docs: DataFrame, recall: float = 0.98) -> tuple[CharacterNet, float]:
+    """The network and its threshold.
 
     All texts are searched for findings; up to ``TRAINING_FINDINGS`` of each label, picked by
-    hash, train it. A quarter of these is held out to calibrate and to set the threshold.
+    hash, train it, together with generated ones. A quarter of these is held out to calibrate and to set the threshold.
     """
     found = docs.select("text").mapInArrow(_findings, "window string, label bigint").distinct()
     order = [F.xxhash64("window"), "window"]
     rows = [found.where(F.col("label") == k).orderBy(order).limit(TRAINING_FINDINGS).collect() for k in (0, 1)]
-    if len(rows[0]) < 20:
-        return None
     harmless, secret = ([r[0] for r in part] for part in rows)
-    secret += generated_secrets([(harmless * (1 + 600 // len(harmless)))[i][:BEFORE] for i in range(max(600, len(harmless)))])
+    harmless += generated_harmless()
+    secret += generated_secrets([harmless[i % len(harmless)] for i in range(max(600, len(harmless)))])
     labels = np.repeat([0.0, 1.0], [len(harmless), len(secret)])
-    codes, held = encode(harmless + secret, BEFORE + INSIDE), np.random.default_rng(6).random(len(labels)) < 0.25
-    net = CharacterNet(BEFORE)
+    codes, held = encode(harmless + secret, BEFORE + INSIDE + AFTER), np.random.default_rng(6).random(len(labels)) < 0.25
+    net = CharacterNet((BEFORE, BEFORE + INSIDE))
     net.fit(codes[~held], labels[~held])
     net.calibrate(codes[held], labels[held])
     secrets = np.sort(net.probability(codes[held & (labels > 0)]))
@@ -119,14 +133,12 @@ def train_detector(docs: DataFrame, recall: float = 0.98) -> tuple[CharacterNet,
 def _all_spans(texts: list[str], detector) -> list[tuple[list[Span], list[Span]]]:
     """For each text the patterns' spans, and these with the network's in order."""
     known = [pattern_spans(text) for text in texts]
-    if detector is None:
-        return [(spans, spans) for spans in known]
     rows = [(i, start, end) for i, text in enumerate(texts) for start, end, covered in candidates(text, known[i]) if not covered]
     whole = [list(spans) for spans in known]
     if rows:
         net, threshold = detector
-        parts = [windows(texts[i][max(0, start - BEFORE) : start], texts[i][start:end]) for i, start, end in rows]
-        scores = net.probability(encode([window for part in parts for window in part], BEFORE + INSIDE))
+        parts = [windows(texts[i][max(0, start - BEFORE) : start], texts[i][start:end], texts[i][end : end + AFTER]) for i, start, end in rows]
+        scores = net.probability(encode([window for part in parts for window in part], BEFORE + INSIDE + AFTER))
         highest = np.maximum.reduceat(scores, np.cumsum([0, *map(len, parts)])[:-1])
         for (i, start, end), secret in zip(rows, (highest >= threshold).tolist(), strict=True):
             if secret:

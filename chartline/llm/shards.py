@@ -68,9 +68,15 @@ def assign_shards(
         inside = rest.withColumn("entry", _prefix(high))
         found.append(inside.join(directory, "entry").drop("entry", "full"))
         open_ends = full.where(F.col("depth") == high).select(F.col("prefix").alias("entry"))
-        if high == MOST_BITS or open_ends.isEmpty():
+        if open_ends.isEmpty():
             break
         rest = inside.join(open_ends, "entry", "left_semi").drop("entry")
+        if high == MOST_BITS:
+            # What the directory can't part any more is parted by whole hashes.
+            whole = rest.groupBy("hash").agg(F.sum("n_bytes").alias("bytes"))
+            whole = whole.select("hash", "bytes", F.lit(64).alias("depth"), F.col("hash").alias("prefix"), F.lit(True).alias("single"))
+            found.append(rest.join(whole, "hash"))
+            break
         low, high = high, min(MOST_BITS, high + 2 * SPARE_BITS)
     placed = reduce(DataFrame.unionByName, found)
     name = F.concat(F.lit("b"), F.when(F.col("depth") > 0, F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0"))).otherwise(""))

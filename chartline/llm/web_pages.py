@@ -23,10 +23,12 @@ from chartline.sources.tables import read_table
 
 #: A template subtree is on this many different pages of its host, however large the host is.
 LEAST_PAGES = 5
-#: A single paragraph or heading must also be on this share of the pages with such texts, or on so many that no text shares it by chance.
+#: A single paragraph or heading, and any part of an article, must also be on this share of the pages with such texts, or on so many that no text shares it by chance.
 LEAST_SHARE, MANY_PAGES = 0.2, 100
+PART, SINGLE, INNER = range(3)
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.S)
+#: A quote opens a value only right after its equals sign.
+_TAG = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -55,7 +57,9 @@ _PARTS_INSIDE = {
         "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment-form", "comment-list", "comments", "comments-area",
         "cookie-banner", "cookie-notice", "navbar", "newsletter-signup", "related-articles", "related-links", "related-posts", "share-bar",
         "share-buttons", "share-links", "sharedaddy", "sidebar", "social-buttons", "social-links", "social-share", "subscribe-form", "user-comments",
+        "ad-box", "advert-box", "comment", "comment-section", "commentlist", "notice", "notice-box",
     },
+    "id": {"comment-list", "comment-section", "commentlist", "comments", "disqus-thread", "respond", "user-comments"},
     "role": {"banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search"},
 }
 
@@ -63,13 +67,14 @@ _PARTS_INSIDE = {
 def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in _ASIDE or tag == "header" and not in_main:
         return True
-    if tag in _MAIN or tag in ("html", "body") or "=" not in attributes:
+    if tag in ("html", "body") or "=" not in attributes:
         return False
+    in_main = in_main or tag in _MAIN
     for kind, *value in _NAMES.findall(attributes):
         kind, named = kind.lower(), "".join(value).lower()
         words = set(re.findall(r"[a-z]+", named))
         if in_main:
-            aside = not _PARTS_INSIDE.get(kind, set()).isdisjoint(named.replace("_", "-").split())
+            aside = tag not in _TEXTS - {"li"} and not _PARTS_INSIDE.get(kind, set()).isdisjoint(named.replace("_", "-").split())
         elif kind == "id":
             aside = tag not in _TEXTS and not _ASIDE_WORDS.isdisjoint(words) and words <= _ASIDE_WORDS | _PLACE_WORDS
         else:
@@ -87,14 +92,14 @@ class Page:
     """One pass over a page: its text blocks, and the hashes of its subtrees.
 
     ``subtrees`` gives for each hash what it was found in, the article or else the whole page,
-    and whether it is a single paragraph or the like. ``template`` holds subtree hashes whose text is left out.
+    and its kind: ``PART`` of a page, ``SINGLE`` paragraph or the like, or ``INNER`` part of an article. ``template`` holds subtree hashes whose text is left out.
     """
 
     def __init__(self, html: str, template: frozenset[int] = frozenset()) -> None:
         self.blocks: list[tuple[bool, str]] = []
-        self.subtrees: dict[int, tuple[int, bool]] = {}
+        self.subtrees: dict[int, tuple[int, int]] = {}
         self.inside: set[int] = set()
-        self.outside: dict[int, bool] = {}
+        self.outside: dict[int, int] = {}
         self.has_article = False
         self.template, self.text = template, []
         # Each open element: tag, left out, in the article, first block, parts to hash.
@@ -118,7 +123,7 @@ class Page:
             self.end()
         self.flush()
         whole = _digest(self.open[0][4])
-        self.subtrees = {subtree: (whole, single) for subtree, single in self.outside.items()} | self.subtrees
+        self.subtrees = {subtree: (whole, kind) for subtree, kind in self.outside.items()} | self.subtrees
 
     def say(self, text: str) -> None:
         if text and not self.open[-1][1]:
@@ -158,13 +163,13 @@ class Page:
         subtree = _digest(parts)
         self.open[-1][4].append(str(subtree))
         if main and not self.open[-1][2]:
-            self.subtrees |= {inner: (subtree, False) for inner in self.inside}
+            self.subtrees |= {inner: (subtree, INNER) for inner in self.inside | {subtree}}
             self.inside = set()
         elif not main or tag not in _TEXTS | _MAIN:
             if main:
                 self.inside.add(subtree)
             else:
-                self.outside[subtree] = tag in _TEXTS
+                self.outside[subtree] = SINGLE if tag in _TEXTS else PART
             if subtree in self.template:
                 del self.blocks[first:]
 
@@ -180,7 +185,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = Page(html or "")
             rows += [(row, host, *where, subtree) for subtree, where in page.subtrees.items()]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "single", "subtree"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], ["row", "host", "page", "kind", "subtree"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,14 +209,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1), F.lit(""))).alias("host")
     pages = pages.select("page_id", "url", "html", host, F.xxhash64("page_id", "url").alias("row"))
-    schema = "row bigint, host string, page bigint, single boolean, subtree bigint"
+    schema = "row bigint, host string, page bigint, kind bigint, subtree bigint"
     found = saved(pages.select("row", "host", "html").mapInArrow(_subtrees, schema), "web-pages")
-    counted = found.select("host", "page", "single", "subtree").distinct().groupBy("host", "subtree", "single")
+    counted = found.select("host", "page", "kind", "subtree").distinct().groupBy("host", "subtree", "kind")
     counted = counted.agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    different = found.where("single").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    different = found.where(F.col("kind") != PART).select("host", "kind", "page").distinct().groupBy("host", "kind").agg(F.count("*").alias("pages"))
     enough = F.least(LEAST_SHARE * F.col("pages"), F.lit(MANY_PAGES))
-    counted = counted.join(different, "host", "left").where(~F.col("single") | (F.col("n") >= enough))
-    counted = counted.select("host", "subtree")
+    counted = counted.join(different, ["host", "kind"], "left").where((F.col("kind") == PART) | (F.col("n") >= enough))
+    counted = counted.select("host", "subtree").distinct()
     # Each page gets the template subtrees it has itself, so that pages are not gathered by host.
     template = found.join(counted, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("template"))
     kind = pages.schema["page_id"].dataType.simpleString()

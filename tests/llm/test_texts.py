@@ -49,6 +49,25 @@ def test_names_made_from_titles(spark):
     assert texts_of(spark, rows) == dict.fromkeys((1, 2), "Search\nMind this.")
 
 
+def test_parts_that_few_articles_share(spark):
+    shared = "<div><p>Shake well before use.</p></div><div><ul><li>One</li><li>Two</li></ul></div>"
+    rows = [(i, f"http://h.org/{i}", f"<main><p>Own {i}</p>{shared * (i < 5)}</main>") for i in range(60)]
+    assert texts_of(spark, rows) == {i: f"Own {i}" + "\nShake well before use.\nOne\nTwo" * (i < 5) for i in range(60)}
+
+
+def test_attributes_comments_and_readers(spark):
+    pages = [
+        "<main><p><a title=Bob's>Bob</a> said it's so.</p><p>More.</p></main>",
+        "<main><p>A<!-->B<!--->C<!-- x --!>D</p></main>",
+        "<main><p>Text</p><section id='comments'><p>Nice</p></section><div class='comment'>Hm</div><ol class='commentlist'><li>No</li></ol></main>",
+        "<main><p>Text</p><div class='notice'>Cookies</div><div class='advert-box'>Buy</div></main><article class='comment'>Me too</article>",
+        "<main><section id='related-work'><p>Earlier</p></section></main>",
+    ]
+    found = texts_of(spark, [(i, f"http://{i}.org/", page) for i, page in enumerate(pages)])
+    assert list(map(found.get, range(5))) == ["Bob said it's so.\nMore.", "ABCD", "Text", "Text", "Earlier"]
+    assert texts_of(spark, [(1, "u", "<p>é &lt; " + "word " * 300_000)] * 2) == {1: "é < " + ("word " * 300_000).strip()}
+
+
 def test_templates():
     source = "{% for m in ms %}{% if loop.first %}>{% elif not loop.last %},{% else %}.{% endif %}{{ m.t|up + 'a' + 'b' }}{% endfor %}"
     render = compile_template(source, {"up": str.upper})
