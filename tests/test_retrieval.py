@@ -159,3 +159,16 @@ def test_search_segments_answers_from_own_encounter(spark, sf0001):
             assert 1 <= len(parts) <= 3
             for part in parts:
                 assert any(part in t for t in text_by_enc[r.encounter_id])
+
+
+def test_a_document_without_words_is_context(spark, tmp_path):
+    """Made-up notes: one holds signs only, so its vector is zero, as is that of the question about it."""
+    notes = spark.createDataFrame([("a", "--- / ---"), ("b", "Fever since Monday.")], "filename_encounter_id string, note string")
+    index = spark.createDataFrame([("doc_a", "a", "--- / ---"), ("doc_b", "b", "Fever since Monday.")], "doc_id string, encounter_id string, document string")
+    questions = spark.createDataFrame([(1, "a", "Any fever?"), (2, "a", "?"), (3, "b", "Any fever?")], "request_id long, encounter_id string, question string")
+    rows = qa.answer_questions(spark, questions, notes, rt.embed(index, "document"), str(tmp_path / "answers")).collect()
+    assert {row.request_id: (row.status, row.context) for row in rows} == {
+        1: ("answered", "--- / ---"),
+        2: ("answered", "--- / ---"),
+        3: ("answered", "Fever since Monday."),
+    }
