@@ -153,7 +153,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups(batches, ["size", "shard"]):
         size, shard = group.column("size")[0].as_py(), group.column("shard")[0].as_py()
         vectors = np.array(group.column("vector").combine_chunks().flatten()).reshape(-1, size)
-        edges, starts = build_graph(vectors / np.abs(vectors).max())
+        edges, starts = build_graph((vectors / np.abs(vectors).max()).astype(np.float32))
         columns = [[size], [shard], [vectors.astype(np.float64).tobytes()], [edges.astype(np.int32).tobytes()], [starts.astype(np.int32).tobytes()]]
         arrays = [pa.array(c) for c in columns] + [pa.array([group.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64())))]
         yield pa.RecordBatch.from_arrays(arrays, ["size", "shard", "vectors", "edges", "starts", "ids"])
@@ -169,7 +169,7 @@ def _search(k: int):
                 starts = np.frombuffer(row["starts"], np.int32)
                 # At unit size no square is too large or small for the search.
                 unit = max(np.abs(points).max(), np.abs(queries).max())
-                found, gaps = beam_search(points / unit, edges, starts, queries / unit, max(QUERY_BEAM, 4 * k))
+                found, gaps = beam_search((points / unit).astype(np.float32), edges, starts, (queries / unit).astype(np.float32), max(QUERY_BEAM, 4 * k))
                 found = np.minimum(found, len(points) - 1)
                 exact = _distances(points[found], queries[:, None, :])
                 exact[gaps == np.inf] = np.inf
