@@ -180,43 +180,67 @@ def timeline_report(timeline: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float = 0.8, block_size: int = 256) -> DataFrame:
+def _most_frequent(positions: Column) -> Column:
+    """The number that stands most often in an array, as (-occurrences, number); ties go to the smallest."""
+    start = F.struct(F.lit(0).alias("rank"), F.lit(-1).alias("pos"), F.lit(-1).alias("last"), F.lit(0).alias("run"))
+
+    def step(acc: Column, pos: Column) -> Column:
+        run = F.when(pos == acc["last"], acc["run"] - 1).otherwise(-1)
+        more = run < acc["rank"]
+        return F.struct(
+            F.when(more, run).otherwise(acc["rank"]).alias("rank"), F.when(more, pos).otherwise(acc["pos"]).alias("pos"), pos.alias("last"), run.alias("run")
+        )
+
+    return F.aggregate(F.array_sort(positions), start, step)
+
+
+def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float = 0.8, block_size: int = 4096) -> DataFrame:
     """Best supporting source sentence for each statement and the share of its words found there.
 
-    Sentences repeated within an encounter are scored once (at their first place). They are
-    packed into blocks of about ``block_size``; each statement meets the blocks of its own
-    encounter and keeps the best sentence of each, so no (statement, sentence) pair becomes a
-    row and a large encounter is scored in many tasks. Ties go to the earliest sentence, also
-    where no word is shared. ``facts`` is read twice and should be a stored table.
+    Sentences repeated within an encounter count once (at their first place). They are numbered
+    inside blocks of about ``block_size``, and each block lists per word the sentences holding it.
+    A statement reads only the lists of its own words, so sentences sharing no word with it cost
+    nothing, no (statement, sentence) pair becomes a row, and a large encounter is searched in many
+    tasks. Ties go to the earliest sentence, also where no word is shared. ``facts`` is read
+    several times and should be a stored table.
     """
     facts = facts.join(statements.select("encounter_id").distinct(), "encounter_id", "left_semi")
     place = F.struct(F.struct(F.col("day").isNull(), F.col("day")).alias("d"), F.col("order").alias("o"), F.col("document_id").alias("doc"))
-    sources = facts.groupBy("encounter_id", "sentence").agg(F.min(place).alias("first"))
-    per_encounter = facts.groupBy("encounter_id").agg(F.ceil(F.count(F.lit(1)) / block_size).alias("_blocks"))
-    blocks = (
-        sources.join(per_encounter, "encounter_id")
-        .withColumn("_block", F.pmod(F.xxhash64("sentence"), F.col("_blocks")))
-        .withColumn("words", F.array_distinct(tokens(F.col("sentence"))))
-        .groupBy("encounter_id", "_block")
-        .agg(F.collect_list(F.struct("first", "sentence", "words")).alias("_sources"))
+    per_encounter = facts.groupBy("encounter_id").agg(
+        F.ceil(F.count(F.lit(1)) / block_size).alias("_blocks"), F.min(F.struct(place.alias("first"), "sentence")).alias("_earliest")
+    )
+    sources = (
+        facts.groupBy("encounter_id", "sentence")
+        .agg(F.min(place).alias("first"))
+        .join(per_encounter.select("encounter_id", "_blocks"), "encounter_id")
+        .groupBy("encounter_id", F.pmod(F.xxhash64("sentence"), F.col("_blocks")).alias("_block"))
+        .agg(F.array_sort(F.collect_list(F.struct("first", "sentence"))).alias("_sources"))
+        .select("encounter_id", "_block", F.posexplode("_sources").alias("_pos", "_source"))
+    )
+    lists = (
+        sources.select("encounter_id", "_block", "_pos", F.explode(F.array_distinct(tokens(F.col("_source")["sentence"]))).alias("_word"))
+        .groupBy("encounter_id", "_block", "_word")
+        .agg(F.collect_list("_pos").alias("_holding"))
     )
     stmt = statements.select("statement_id", "encounter_id", F.array_distinct(tokens(F.col("text"))).alias("_words"))
-    asked = stmt.where(F.size("_words") > 0).join(per_encounter, "encounter_id")
-    asked = asked.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))).drop("_blocks")
-    scores = F.transform(
-        "_sources",
-        lambda s: F.struct(
-            (-F.size(F.array_intersect(s["words"], F.col("_words")))).alias("rank"), s["first"].alias("first"), s["sentence"].alias("sentence")
-        ),
-    )
-    best = asked.join(blocks, ["encounter_id", "_block"]).select("statement_id", F.array_min(scores).alias("_best"))
-    best = best.groupBy("statement_id").agg(F.min("_best").alias("_best"))
+    nearest = (
+        stmt.select("statement_id", "encounter_id", F.explode("_words").alias("_word"))
+        .join(lists, ["encounter_id", "_word"])
+        .groupBy("statement_id", "encounter_id", "_block")
+        .agg(_most_frequent(F.flatten(F.collect_list("_holding"))).alias("_hit"))
+        .select("statement_id", "encounter_id", "_block", F.col("_hit")["pos"].alias("_pos"), F.col("_hit")["rank"].alias("rank"))
+    )
+    best = nearest.join(sources, ["encounter_id", "_block", "_pos"]).groupBy("statement_id").agg(
+        F.min(F.struct("rank", F.col("_source")["first"].alias("first"), F.col("_source")["sentence"].alias("sentence"))).alias("_best")
+    )
+    found = stmt.join(best, "statement_id", "left").join(per_encounter, "encounter_id", "left")
+    evidence = F.when(F.size("_words") > 0, F.coalesce(F.when(F.col("_best").isNotNull(), F.struct(F.col("_best")["first"].alias("first"), F.col("_best")["sentence"].alias("sentence"))), F.col("_earliest")))
     best_share = F.coalesce(-F.col("_best")["rank"] / F.size("_words"), F.lit(0.0))
-    return stmt.join(best, "statement_id", "left").select(
+    return found.withColumn("_evidence", evidence).select(
         "statement_id",
         "encounter_id",
-        F.col("_best")["sentence"].alias("evidence"),
-        F.col("_best")["first"]["doc"].alias("document_id"),
+        F.col("_evidence")["sentence"].alias("evidence"),
+        F.col("_evidence")["first"]["doc"].alias("document_id"),
         best_share.alias("best_share"),
         (best_share >= F.lit(threshold)).alias("supported"),
     )
