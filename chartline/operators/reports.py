@@ -191,7 +191,7 @@ def _most_frequent(positions: Column) -> Column:
             F.when(more, run).otherwise(acc["rank"]).alias("rank"), F.when(more, pos).otherwise(acc["pos"]).alias("pos"), pos.alias("last"), run.alias("run")
         )
 
-    return F.aggregate(F.array_sort(positions), start, step)
+    return F.aggregate(F.sort_array(positions), start, step)
 
 
 def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float = 0.8, block_size: int = 4096) -> DataFrame:
@@ -214,7 +214,7 @@ def verify_statements(statements: DataFrame, facts: DataFrame, threshold: float
         .agg(F.min(place).alias("first"))
         .join(per_encounter.select("encounter_id", "_blocks"), "encounter_id")
         .groupBy("encounter_id", F.pmod(F.xxhash64("sentence"), F.col("_blocks")).alias("_block"))
-        .agg(F.array_sort(F.collect_list(F.struct("first", "sentence"))).alias("_sources"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "sentence"))).alias("_sources"))
         .select("encounter_id", "_block", F.posexplode("_sources").alias("_pos", "_source"))
     )
     lists = (
@@ -397,6 +397,32 @@ def code_candidates(representation: DataFrame, codes: DataFrame, top_k: int = 5)
     return shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_k)
 
 
+def code_shortlist(representation: DataFrame, codes: DataFrame, top_k: int = 10) -> DataFrame:
+    """For each encounter's terms, the ``top_k`` entries of their code system that could fit.
+
+    Entries that :func:`assign_codes` would match come first, then those sharing most of the term's
+    words in their term or description. Terms that share no word with any entry have no row, and
+    repeated entries count once. Each distinct term is ranked once, however many encounters hold it.
+    """
+    system = F.when(F.col("category") == "procedure", F.lit("ACHI")).otherwise(F.lit("ICD")).alias("system")
+    coded = representation.select("encounter_id", "term", system)
+    words = F.array_distinct(tokens(F.col("term")))
+    terms = coded.select("system", "term").distinct().select("system", "term", F.size(words).alias("_n"), F.explode(words).alias("_word"))
+    entry = [F.col("term").alias("entry_term"), "code", "description"]
+    entries = codes.select(F.upper(strip_ws(F.col("system"))).alias("system"), *entry).distinct()
+    entries = entries.withColumn("_word", F.explode(F.array_distinct(tokens(F.concat_ws(" ", "entry_term", "description")))))
+    shared = terms.join(entries, ["system", "_word"]).groupBy("system", "term", "_n", "entry_term", "code", "description").agg(F.count("*").alias("_shared"))
+    shared = shared.withColumn("score", F.col("_shared") / F.col("_n"))
+    matched = F.coalesce(normalize_term(F.col("entry_term")) == F.col("term"), F.lit(False))
+    best = Window.partitionBy("system", "term").orderBy(
+        matched.desc(), F.col("score").desc(), *[F.col(c).asc_nulls_last() for c in ("code", "description", "entry_term")]
+    )
+    ranked = shared.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_k)
+    return coded.join(ranked, ["system", "term"]).select(
+        "encounter_id", "term", "rank", "system", "entry_term", "code", "description", "score"
+    )
+
+
 def unmatched_terms(coded: DataFrame) -> DataFrame:
     """Represented terms left without a code, with the encounters needing a manual code and their mentions."""
     return (

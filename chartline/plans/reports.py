@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartline.operators import reports as rp
-from chartline.operators.quality import revision_order
+from chartline.operators import values
+from chartline.operators.quality import latest_revisions, revision_order
 from chartline.plans.chronology import chronology_of
 from chartline.session import new_run_dir, path_join, reports_dir
 from chartline.sources.reports import read_reports, write_reports
@@ -134,6 +135,21 @@ def assign_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("encounter_id", "term", "category", "system", "code", "description")
 
 
+def code_shortlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten code table entries that fit each represented diagnosis and procedure best, for a coder to choose from."""
+    return rp.code_shortlist(represent_encounter_job(spark, data_dir), read_table(spark, data_dir, "code_table"))
+
+
+def lab_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laboratory values of the current document revisions as rows with test, number, unit and time."""
+    return values.lab_results(chronology_of(latest_revisions(read_table(spark, data_dir, DOCS))))
+
+
+def patient_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's identity from the documents of all their encounters, with the fields that contradict each other."""
+    return values.patient_identity(read_table(spark, data_dir, DOCS))
+
+
 def unmatched_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represented terms without a code and how many encounters need a manual code for them."""
     rep = represent_encounter_job(spark, data_dir)
