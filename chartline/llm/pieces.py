@@ -76,12 +76,17 @@ class PieceCoder:
         self.forget()
 
     def forget(self) -> None:
-        """Hold nothing. Variants are numbered from 0; a word or its last variant and next skip lead to a number."""
+        """Hold nothing. Variants are numbered from 0; a word leads to the number of its variant without skips."""
         self.variants: list[Variant] = []
         self.coded: list[bytes] = []
+        self.number: dict[str, int] = {}
         self.candidates = np.zeros(0, np.int64)
         self.used = np.zeros(0, np.uint64)
-        self.number: dict[str | int, int] = {}
+        self.long = np.zeros(0, bool)
+        #: From each short variant's first place on, one place per candidate: the number of the variant that skips it next, or -1.
+        self.first = np.zeros(0, np.int64)
+        self.following = np.full(1 << 20, -1, np.int32)
+        self.places = 0
 
     def merged(self, word: str, skips: tuple[int, ...] = ()) -> tuple[list[str], int]:
         """The word's pieces and number of candidates: an agenda of merges, best rank first, then leftmost.
@@ -119,42 +124,47 @@ class PieceCoder:
             i = after[i]
         return found, seen
 
-    def _spelt(self, variant: Variant) -> tuple[bytes, int, int]:
-        """The ids, number of candidates and used ones (all, to be safe) of one variant; characters without a piece are spelt in bytes."""
+    def _spelt(self, variant: Variant) -> tuple[bytes, int]:
+        """The ids and number of candidates of one variant; characters without a piece are spelt in bytes."""
         ids: list[int] = []
         found, seen = self.merged(*variant)
         for piece in found:
             known = self.ids.get(piece)
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes(), seen, _ALL
+        return np.array(ids, np.int32).tobytes(), seen
 
-    def learn(self, variants: list[Variant]) -> list[int]:
+    def learn(self, variants: list[Variant]) -> np.ndarray:
         """Hold these new variants and give their numbers. Short words run their agendas side by side in arrays."""
-        short, first = [], len(self.variants)
-        coded: dict[Variant, tuple[bytes, int, int]] = {}
-        for variant in variants:
-            if len(variant[0]) <= _WIDTH and "\0" not in variant[0]:
-                short.append(variant)
-            else:
-                coded[variant] = self._spelt(variant)
-        short.sort(key=lambda variant: len(variant[0]))
+        n = len(variants)
+        coded, seen, used = [b""] * n, np.zeros(n, np.int64), np.full(n, _ALL, np.uint64)
+        lengths = np.fromiter((len(word) for word, _ in variants), np.int64, n)
+        plain = np.fromiter(("\0" not in word for word, _ in variants), bool, n) & (lengths <= _WIDTH)
+        for i in np.flatnonzero(~plain).tolist():
+            coded[i], seen[i] = self._spelt(variants[i])
+        short = np.argsort(np.where(plain, lengths, _NEVER), kind="stable")[: plain.sum()]
         for low in range(0, len(short), _TOGETHER):
             part = short[low : low + _TOGETHER]
-            coded.update(zip(part, self._learn_short(part), strict=True))
-        self.variants += variants
-        found = [coded[variant] for variant in variants]
-        self.coded += [ids for ids, _, _ in found]
-        self.candidates = np.r_[self.candidates, np.array([seen for _, seen, _ in found], np.int64)]
-        self.used = np.r_[self.used, np.array([used for _, _, used in found], np.uint64)]
-        return list(range(first, len(self.variants)))
+            found, seen[part], used[part] = self._learn_short([variants[i] for i in part.tolist()])
+            for i, ids in zip(part.tolist(), found, strict=True):
+                coded[i] = ids
+        return self._hold(variants, coded, seen, used, lengths > _WIDTH)
 
-    def repeat(self, variants: list[Variant], alike: list[int]) -> list[int]:
+    def repeat(self, variants: list[Variant], alike: np.ndarray) -> np.ndarray:
         """Hold new variants that come out like these numbers."""
-        first = len(self.variants)
+        coded = [self.coded[i] for i in alike.tolist()]
+        return self._hold(variants, coded, self.candidates[alike], self.used[alike], self.long[alike])
+
+    def _hold(self, variants: list[Variant], coded: list[bytes], seen: np.ndarray, used: np.ndarray, long: np.ndarray) -> np.ndarray:
+        start = len(self.variants)
         self.variants += variants
-        self.coded += [self.coded[i] for i in alike]
-        self.candidates, self.used = (np.r_[column, column[alike]] for column in (self.candidates, self.used))
-        return list(range(first, len(self.variants)))
+        self.coded += coded
+        ends = self.places + np.cumsum(np.where(long, 0, seen))
+        self.first = np.r_[self.first, self.places, ends[:-1]] if len(ends) else self.first
+        self.places = int(ends[-1]) if len(ends) else self.places
+        if self.places > len(self.following):
+            self.following = np.r_[self.following, np.full(self.places, -1, np.int32)]
+        self.candidates, self.used, self.long = np.r_[self.candidates, seen], np.r_[self.used, used], np.r_[self.long, long]
+        return np.arange(start, len(self.variants))
 
     def _candidates(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the merge of each pair of pieces; the rank is ``_NEVER`` without one."""
@@ -163,8 +173,8 @@ class PieceCoder:
         fits = (self.pairs[0][at] == keys) & (left >= 0) & (right >= 0)
         return np.where(fits, self.pairs[1][at], _NEVER), self.pairs[2][at]
 
-    def _learn_short(self, variants: list[Variant]) -> Iterator[tuple[bytes, int, int]]:
-        """The same for words of rising length: each round does every word's best merge."""
+    def _learn_short(self, variants: list[Variant]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The ids, numbers of candidates and merged candidates for words of rising length: each round does every word's best merge."""
         words = [word for word, _ in variants]
         n, width, most = len(words), len(words[-1]), max(len(skips) for _, skips in variants)
         skipped = np.array([skips + (-1,) * (most - len(skips)) for _, skips in variants], np.int64).reshape(n, most)
@@ -211,10 +221,11 @@ class PieceCoder:
         left = ids[:, :-1] >= 0
         flat = ids[:, :-1][left].astype(np.int32).tobytes()
         ends = (np.cumsum(left.sum(1)) * 4).tolist()
-        low = 0
-        for variant, high, odd, count, merges in zip(variants, ends, unknown.tolist(), seen.tolist(), used.tolist(), strict=True):
-            yield self._spelt(variant) if odd else (flat[low:high], count, merges)
-            low = high
+        coded = [flat[low:high] for low, high in zip([0, *ends], ends)]
+        for i in np.flatnonzero(unknown).tolist():
+            coded[i], seen[i] = self._spelt(variants[i])
+            used[i] = _ALL
+        return coded, seen, used
 
     def _gaps(self, streams: np.ndarray, turn: np.ndarray) -> np.ndarray:
         """How many candidates are kept before the next skipped one, each being skipped by the same chance."""
@@ -230,7 +241,7 @@ class PieceCoder:
             place, skip = place[hit], skip[hit]
             if not turn[0]:
                 # Long words seldom skip the same candidates twice, so all their skips are drawn at once.
-                long = np.array([len(self.variants[i][0]) > _WIDTH for i in numbers[place].tolist()], bool)
+                long = self.long[numbers[place]]
                 wanted = []
                 for at in place[long].tolist():
                     word = self.variants[numbers[at]][0]
@@ -240,17 +251,18 @@ class PieceCoder:
                 place, skip = place[~long], skip[~long]
             if not len(place):
                 return numbers
-            keys, inverse = np.unique(numbers[place] << 8 | skip, return_inverse=True)
-            keys = keys.tolist()
-            new = np.array([key for key in keys if key not in self.number], np.int64)
+            slot = self.first[numbers[place]] + skip
+            missing = self.following[slot] < 0
+            new, at = np.unique(slot[missing], return_index=True)
+            parent, skipped = numbers[place[missing][at]], skip[missing][at]
             # A candidate that is never merged changes nothing when it is skipped.
-            idle = (self.used[new >> 8] >> np.minimum(new & 255, 63).astype(np.uint64)) & np.uint64(1) == 0
-            for part, hold in ((new[idle], self.repeat), (new[~idle], self.learn)):
-                part = part.tolist()
-                wanted = [(word, (*skips, key & 255)) for key in part for word, skips in [self.variants[key >> 8]]]
-                alike = [[key >> 8 for key in part]] if hold == self.repeat else []
-                self.number.update(zip(part, hold(wanted, *alike), strict=True))
-            numbers[place] = np.array([self.number[key] for key in keys])[inverse]
+            idle = (self.used[parent] >> np.minimum(skipped, 63).astype(np.uint64)) & np.uint64(1) == 0
+            for part in (idle, ~idle):
+                pairs = zip(parent[part].tolist(), skipped[part].tolist(), strict=True)
+                wanted = [(word, (*skips, k)) for i, k in pairs for word, skips in [self.variants[i]]]
+                held = self.repeat(wanted, parent[part]) if part is idle else self.learn(wanted)
+                self.following[new[part]] = held
+            numbers[place] = self.following[slot]
             turn += np.uint64(1)
             skip = skip + 1 + self._gaps(streams[place], turn)
 
@@ -263,7 +275,7 @@ class PieceCoder:
         counts = [sum(map(len, part)) for part in parts]
         flat = [w for part in parts for words in part for w in words]
         new = list(set(flat).difference(self.number))
-        self.number.update(zip(new, self.learn([(word, ()) for word in new]), strict=True))
+        self.number.update(zip(new, self.learn([(word, ()) for word in new]).tolist(), strict=True))
         numbers = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
         if self.dropout:
             hashes = [blake2b(f"{self.key} {text}".encode(), digest_size=8).digest() for text in texts]
