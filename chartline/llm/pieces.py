@@ -12,10 +12,12 @@ same ones.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from itertools import islice
 
@@ -290,13 +292,24 @@ class PieceCoder:
         return b"".join(map(self.out.__getitem__, ids.tolist())).decode()[1:]
 
 
+@lru_cache(maxsize=1)
+def _coder(path: str, dropout: float, key: int) -> PieceCoder:
+    """The coder of this Python worker, which goes on with what it holds from task to task."""
+    with open(path, "rb") as f:
+        return PieceCoder(f.read(), dropout, key)
+
+
 def _coded(file: str, dropout: float, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(SparkFiles.get(file), "rb") as f:
-            coder = PieceCoder(f.read(), dropout, key)
+        coder = _coder(SparkFiles.get(file), dropout, key)
         for batch in pieces(batches, "text", _BATCH_BYTES):
             texts = batch.column("text").fill_null("").to_pylist()
-            coded = [np.frombuffer(ids, np.int32) for ids in coder.encode_all(texts)]
+            # The held variants are many and in no cycles, so a search for cycles amid them is wasted.
+            gc.disable()
+            try:
+                coded = [np.frombuffer(ids, np.int32) for ids in coder.encode_all(texts)]
+            finally:
+                gc.enable()
             lossless = [coder.decode(ids) == t for ids, t in zip(coded, texts, strict=True)]
             sizes = np.array([len(ids) for ids in coded], np.int64)
             offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())

@@ -130,7 +130,8 @@ def test_pieces_decode_to_the_text():
         assert all(plain.decode(each[k]) == text for each in ids)
         assert "▁" in text or "\0" in text or ids[0][k].tolist() == library.encode(text)
     assert ids[1][3].tolist() != ids[2][3].tolist()
-    assert all(varied[w] == varied._spelt(w) for w in list(varied))
+    held = zip(varied.variants, varied.coded, varied.candidates.tolist(), strict=True)
+    assert all(varied._spelt(variant) == (coded, seen) for variant, coded, seen in held)
 
 
 def test_pieces_vary_from_place_to_place():
@@ -145,12 +146,26 @@ def test_pieces_vary_from_place_to_place():
     assert coded == coder.encode_all(texts) and [coder.decode(np.frombuffer(x, np.int32)) for x in coded] == texts
     cuts = [{tuple(coder.out[i] for i in np.frombuffer(x, np.int32)) for x in coder.coded if coder.decode(np.frombuffer(x, np.int32)) == w[1:]} for w in (word, other)]
     assert min(map(len, cuts)) > 10
-    assert all(coder[variant] == coder._spelt(variant) for variant in list(coder))
-    whole = np.frombuffer(coder[word.replace(" ", pieces.SPACE), ()][0], np.int32)
+    held = zip(coder.variants, coder.coded, coder.candidates.tolist(), strict=True)
+    assert all(coder._spelt(variant) == (ids, seen) for variant, ids, seen in held)
+    whole = np.frombuffer(coder.coded[coder.number[word.replace(" ", pieces.SPACE)]], np.int32)
     kept = sum(np.frombuffer(x, np.int32).tolist().count(whole[0]) for x in coded) / 2000
     assert len(whole) == 1 and 0.1 < kept < 0.9
 
 
+def test_documents_as_pieces(spark):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("no tokenizer files")
+    rows = [(1, "some words to cut " * 50, 0), (1, "some words to cut " * 50, 1), (2, None, 0), (3, "", 0), (None, "▁ naïve\0", 0), (4, "x" * 200_000, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_tokens int").repartition(3)
+    got = pieces.encoded_documents(docs, pieces.tokenizer_file(), 0.1).collect()
+    assert len(got) == len(rows) and all(r.lossless and r.n_tokens == len(r.ids) for r in got)
+    assert [r.ids for r in got if r.doc_id in (2, 3)] == [[], []]
+    first, second = (r.ids for r in got if r.doc_id == 1)
+    assert first == second
+    assert pieces.encoded_documents(docs.limit(0), pieces.tokenizer_file()).count() == 0
+
+
 def test_neighbours(spark):
     pick = np.random.default_rng(1)
     points = pick.normal(size=(1500, 16)).astype(np.float32)
