@@ -172,3 +172,20 @@ def test_a_document_without_words_is_context(spark, tmp_path):
         2: ("answered", "--- / ---"),
         3: ("answered", "Fever since Monday."),
     }
+
+
+def test_requests_about_one_encounter_are_compared_together(spark, monkeypatch):
+    """Made-up vectors: one encounter with many requests, many vectors and many ties."""
+    monkeypatch.setattr(rt, "REQUESTS_TOGETHER", 100)
+    rng = np.random.default_rng(5)
+    vectors, asking = rng.integers(-2, 3, (700, 4)), rng.integers(-2, 3, (300, 4))
+    index = spark.createDataFrame([(i, "E1", [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, encounter_id string, embedding array<float>")
+    requests = spark.createDataFrame([(i, "E1", [float(x) for x in v]) for i, v in enumerate(asking)], "request_id long, encounter_id string, embedding array<float>")
+    got = {(r.request_id, r.rank): r.vec_id for r in rt.nearest(requests, index, k=5, block_size=16).collect()}
+    expected = {}
+    for i, q in enumerate(asking):
+        near = sorted(
+            (round(1.0 - float(q @ v) / float(np.linalg.norm(q) * np.linalg.norm(v)), 6), j) for j, v in enumerate(vectors) if q.any() and v.any()
+        )
+        expected.update({(i, rank): j for rank, (_, j) in enumerate(near[:5], start=1)})
+    assert got == expected
