@@ -189,3 +189,18 @@ def test_requests_about_one_encounter_are_compared_together(spark, monkeypatch):
         )
         expected.update({(i, rank): j for rank, (_, j) in enumerate(near[:5], start=1)})
     assert got == expected
+
+
+def test_questions_about_one_encounter_share_its_context(spark, tmp_path, monkeypatch):
+    """Made-up note and questions: the context is stored once, however many questions need it."""
+    monkeypatch.setattr(qa, "ASKED_TOGETHER", 7)
+    notes = spark.createDataFrame([("a", "Fever since Monday.")], "filename_encounter_id string, note string")
+    index = rt.embed(spark.createDataFrame([("doc_a", "a", "Fever since Monday. No cough.")], "doc_id string, encounter_id string, document string"), "document")
+    questions = spark.createDataFrame([(i, "a", "Any cough?" if i % 2 else "Any fever?") for i in range(40)], "request_id long, encounter_id string, question string")
+    results = qa.answer_requests(spark, questions, notes, index, str(tmp_path / "answers"), str(tmp_path / "contexts"))
+    contexts = spark.read.parquet(str(tmp_path / "contexts"))
+    assert "context" not in results.columns and contexts.count() == 1
+    rows = qa.with_contexts(results, contexts).collect()
+    assert {(r.request_id, r.context, r.answer) for r in rows} == {
+        (i, "Fever since Monday. No cough.", "No cough." if i % 2 else "Fever since Monday.") for i in range(40)
+    }
