@@ -161,3 +161,10 @@ def test_wall_clock_arithmetic_ignores_session_zone(spark):
         assert r.rt == dt.datetime(2024, 3, 10, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_answered_stream_stores_each_context_once(spark, sf0001, tmp_path):
+    sj.stream_answer_questions_job(spark, sf0001, run_dir=str(tmp_path))
+    assert "context" not in spark.read.parquet(str(tmp_path / "results")).columns
+    contexts = spark.read.parquet(str(tmp_path / "contexts"))
+    assert contexts.count() == contexts.select("batch_id", "encounter_id").distinct().count()
