@@ -204,3 +204,15 @@ def test_questions_about_one_encounter_share_its_context(spark, tmp_path, monkey
     assert {(r.request_id, r.context, r.answer) for r in rows} == {
         (i, "Fever since Monday. No cough.", "No cough." if i % 2 else "Fever since Monday.") for i in range(40)
     }
+
+
+def test_vectors_are_measured_in_arrays(spark):
+    """Made-up vectors, one with a null component. No expression walks through the components of each row."""
+    schema = "encounter_id string, embedding array<float>"
+    index = spark.createDataFrame([(1, "a", [1.0, 0.0]), (2, "a", [None, 1.0]), (3, "a", [0.0, 0.0]), (4, "b", [0.0, 0.0]), (5, "a", [])], f"vec_id long, {schema}")
+    requests = spark.createDataFrame([(1, "a", [1.0, 1.0]), (2, "a", [1.0, None]), (3, "b", [1.0, 1.0])], f"request_id long, {schema}")
+    found = rt.nearest(requests, index)
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(row.request_id, row.vec_id) for row in found.collect()] == [(1, 1)]
+    lenient = rt.nearest(requests, index, zero_matches=True).collect()
+    assert sorted((row.request_id, row.vec_id) for row in lenient) == [(1, 1), (1, 3), (3, 4)]
