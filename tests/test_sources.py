@@ -101,3 +101,10 @@ def test_decode_on_exported_table(spark, sf001):
             assert literal.match(r.content)
         else:
             assert r.pieces is None and r.text == r.content
+
+
+def test_many_small_reports_are_written_by_several_tasks(spark, tmp_path):
+    reports = spark.createDataFrame([("timeline", f"E{i}", "short") for i in range(40)], "kind string, encounter_id string, markdown string")
+    write_reports(reports, str(tmp_path / "reports"))
+    files = [path.name for path in (tmp_path / "reports").glob("**/part-*.txt")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
