@@ -32,7 +32,7 @@ from chartline.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-_MOST_VARIANTS = 1_200_000
+_MOST_VARIANTS = 800_000
 #: Words up to this length are merged in arrays, so many together.
 _WIDTH, _TOGETHER = 24, 8192
 _NEVER = 1 << 40
