@@ -45,10 +45,20 @@ class CharacterNet:
         pooled = np.take_along_axis(active, tops, 1)
         return pooled.reshape(len(codes), -1) @ w["out"] + w["bias"][0], pooled, tops, places
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> None:
-        """Minimise the logistic loss by Adam; both labels weigh the same in total."""
+    def flat(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([values.ravel() for values in self.weights.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Take the weights from an array like that of :meth:`flat`."""
+        ends = np.cumsum([values.size for values in self.weights.values()])
+        parts = np.split(flat, ends[:-1])
+        self.weights = {k: part.reshape(v.shape) for (k, v), part in zip(self.weights.items(), parts, strict=True)}
+
+    def fit(self, codes: np.ndarray, labels: np.ndarray, share: float, epochs: int = 12, batch: int = 64, rate: float = 0.01) -> None:
+        """Minimise the logistic loss by Adam. ``share`` of all rows, here and elsewhere, have the label 1; both labels weigh
+        the same in total."""
         w, chance, step = self.weights, np.random.default_rng(4), 0
-        share = labels.mean()
         weight = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
         first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
         for _ in range(epochs):
@@ -65,24 +75,31 @@ class CharacterNet:
                     "bias": np.array([error.sum()]),
                     "level": back.sum((0, 1)),
                     "filters": np.einsum("bhfp,bhf->pf", patches, back),
-                    "embed": np.zeros_like(w["embed"]),
                 }
                 inner = np.einsum("bhf,pf->bhfp", back, w["filters"]).reshape(*symbols.shape, _DEPTH)
-                np.add.at(slope["embed"], symbols, inner)
+                symbols, inner = symbols.ravel(), inner.reshape(-1, _DEPTH)
+                slope["embed"] = np.stack([np.bincount(symbols, part, _SYMBOLS) for part in inner.T], 1)
                 step += 1
                 for k, g in slope.items():
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.999 * second[k] + 0.001 * g * g
                     w[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray) -> None:
-        """Fit the logistic curve from score to probability on rows not trained on."""
-        logit, target = self._forward(codes)[0], (labels * (labels.sum() + 1) + (1 - labels)) / np.where(labels > 0, labels.sum() + 2, (1 - labels).sum() + 2)
+    def calibrate(self, scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> None:
+        """Fit the logistic curve from score to probability; ``counts`` rows not trained on have each score and label."""
+        ones, zeros = (labels * counts).sum(), ((1 - labels) * counts).sum()
+        target = np.where(labels > 0, (ones + 1) / (ones + 2), 1 / (zeros + 2))
         for _ in range(200):
-            error = 1 / (1 + np.exp(-np.clip(self.scale * logit + self.shift, -30, 30))) - target
-            self.scale -= 0.05 * (error * logit).mean()
-            self.shift -= 0.05 * error.mean()
+            error = (self.calibrated(scores) - target) * counts / counts.sum()
+            self.scale -= 0.05 * (error * scores).sum()
+            self.shift -= 0.05 * error.sum()
 
-    def probability(self, codes: np.ndarray) -> np.ndarray:
+    def calibrated(self, scores: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale * scores + self.shift, -30, 30)))
+
+    def scores(self, codes: np.ndarray) -> np.ndarray:
         parts = [self._forward(codes[low : low + 1024])[0] for low in range(0, len(codes), 1024)]
-        return 1 / (1 + np.exp(-np.clip(self.scale * np.concatenate([*parts, np.zeros(0)]) + self.shift, -30, 30)))
+        return np.concatenate([*parts, np.zeros(0)])
+
+    def probability(self, codes: np.ndarray) -> np.ndarray:
+        return self.calibrated(self.scores(codes))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from chartline.llm import chat, neighbours, pieces, secrets
+from chartline.llm.character_net import encode
 from chartline.llm.templates import TemplateError, compile_template
 from chartline.llm.web_pages import main_texts
 
@@ -116,6 +117,20 @@ def test_secrets_of_other_formats(spark):
     assert sum("learned" in found[100 + i] for i in range(60)) <= 1
 
 
+def test_secrets_are_learned_from_all_findings(spark, monkeypatch):
+    # Numbers and keys made up for the test; no such keys exist.
+    numbers = {str(10**17 + i) for i in range(3500)}
+    docs = spark.createDataFrame([(f"see part {number} there",) for number in numbers], "text string")
+    start = secrets.BEFORE
+    windows = [row.window for row in secrets.training_examples(docs).where("label = 0").collect()]
+    assert numbers <= {window[start : start + 18] for window in windows}
+    monkeypatch.setattr(secrets, "TOGETHER", 1500)
+    net, threshold = secrets.train_detector(docs)
+    made = [secrets.generated_secret(window) for window in windows[:1000]]
+    found, wrong = (net.probability(encode(part, start + secrets.INSIDE + secrets.AFTER)) >= threshold for part in (made, windows))
+    assert found.mean() > 0.9 and wrong.mean() < 0.01
+
+
 def test_pieces_decode_to_the_text():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
