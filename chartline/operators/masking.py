@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartline.functions.text import joined_text, strip_ws
-from chartline.operators.reports import HEADER_LABELS, label_regex
+from chartline.operators.reports import HEADER_LABELS, has_label, label_regex
 from chartline.operators.retrieval import ship_library
 
 #: Header fields whose values name a person.
@@ -25,8 +25,15 @@ _TOGETHER = 2000
 
 def _identifiers(text: str) -> Column:
     """All values with a personal label in a text, and the row's own record number and author."""
-    labelled = [F.regexp_extract_all(text, F.lit(label_regex(label)), 1) for field, label in HEADER_LABELS if field in PERSONAL]
-    values = F.transform(F.flatten(F.array(*(F.coalesce(found, F.array().cast("array<string>")) for found in labelled))), lambda v: F.regexp_replace(strip_ws(v), r"\.$", ""))
+    labels = [label for field, label in HEADER_LABELS if field in PERSONAL]
+    none = F.array().cast("array<string>")
+
+    def labelled(text: Column) -> Column:
+        found = (F.when(has_label(text, label), F.regexp_extract_all(text, F.lit(label_regex(label)), 1)) for label in labels)
+        return F.flatten(F.array(*(F.coalesce(values, none) for values in found)))
+
+    # As the argument of a function, the text is put together once, not once for each label.
+    values = F.transform(F.flatten(F.transform(F.array(text), labelled)), lambda v: F.regexp_replace(strip_ws(v), r"\.$", ""))
     values = F.concat(values, F.array(*(F.coalesce(strip_ws(name), F.lit("")) for name in ("mrn", "author"))))
     return F.array_distinct(F.filter(values, lambda value: strip_ws(value) != ""))
 
@@ -111,7 +118,9 @@ def deidentified(docs: DataFrame, secret: bytes) -> DataFrame:
     rows = docs.select("document_id", "mrn", "encounter_id", "doc_type", "author", joined_text("content").alias("text"))
     rows = rows.withColumn("encounter", F.when(encounter != "", encounter)).withColumn("own", _identifiers("text")).drop("author")
     parts = rows.where("encounter is not null").groupBy("encounter").agg(F.ceil(F.count("*") / _TOGETHER).cast("int").alias("parts"))
-    names = rows.where("encounter is not null").select("encounter", F.explode("own").alias("identifier")).distinct().join(parts, "encounter")
+    # Plain explode would find all identifiers of a row another time, to leave out rows without any.
+    names = rows.where("encounter is not null").select("encounter", F.explode_outer("own").alias("identifier"))
+    names = names.where("identifier is not null").distinct().join(parts, "encounter")
     names = names.select("encounter", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "identifier")
     part = F.pmod(F.xxhash64("document_id", "text"), F.coalesce("parts", F.lit(200))).cast("int")
     dealt = rows.join(parts, "encounter", "left").withColumn("part", part).drop("parts")

@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from chartline.operators import reports as rp
-from chartline.operators.masking import Masker
+from chartline.operators.masking import Masker, deidentified
 from chartline.operators.similarity import most_similar
 from chartline.plans import governance, reports, retrieval
 from chartline.plans.chronology import chronology_of
@@ -67,6 +67,12 @@ def test_masking_of_made_up_names():
     assert Masker([]).masked("Ann") == "Ann"
 
 
+def test_texts_are_put_together_once_for_all_labels(spark, sf0001):
+    """Once to find the identifiers and once to mask them, however many labels there are."""
+    copy = deidentified(spark.read.parquet(f"{sf0001}/encounter_docs.parquet"), b"made up for the test")
+    assert copy._jdf.queryExecution().optimizedPlan().toString().count("array_join(") == 2
+
+
 # --- erasure ---
 
 
