@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartline.operators import reports as rp
 from chartline.operators.masking import Masker, deidentified
 from chartline.operators.similarity import most_similar
-from chartline.plans import governance, reports, retrieval
+from chartline.plans import chronology, governance, reports, retrieval
 from chartline.plans.chronology import chronology_of
 from chartline.operators.quality import latest_revisions
 
@@ -102,6 +102,19 @@ def test_erased_patients_leave_nothing(spark, sf001, tmp_path):
 # --- publishing ---
 
 
+def test_tables_are_published_from_one_chronology(spark, sf0001, monkeypatch):
+    made = []
+
+    def counted(docs, *args, **options):
+        made.append(docs)
+        return chronology_of(docs, *args, **options)
+
+    for module in (reports, chronology):
+        monkeypatch.setattr(module, "chronology_of", counted)
+    governance.publish_catalog_job(spark, sf0001, "published_once_test")
+    assert len(made) == 1
+
+
 def test_published_tables(spark, sf0001, tmp_path):
     for _ in range(2):
         counts = {row.table_name: tuple(row)[1:] for row in governance.publish_catalog_job(spark, sf0001, "published_test").collect()}
